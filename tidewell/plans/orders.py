@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions import json as J
 from ..functions import time as T
+from ..operators.fence import fence
 from ..operators.joins import asof_join
 from ..operators.tables import latest_by_key
 from ..operators.windows import on_time, stream_time, tumbling
@@ -105,7 +106,7 @@ def classify_orders(records: DataFrame) -> DataFrame:
         J.as_string(J.field(x, "item")).alias("item"),
         J.as_long(J.field(x, "count")).cast("int").alias("count"),
         F.try_variant_get(x, "$.amount", "decimal(38,10)").alias("amount")))
-    return df.select(
+    return fence(df.select(
         "log_partition", "log_offset", "log_ts", "rec_key", "payload", "reason",
         F.when(valid, J.as_long(order_id).cast("int")).alias("order_id"),
         F.when(valid, J.as_string(location)).alias("location_id"),
@@ -113,7 +114,7 @@ def classify_orders(records: DataFrame) -> DataFrame:
         F.when(valid, J.as_string(otype)).alias("order_type"),
         F.when(valid, decoded_items).cast(ITEM_SCHEMA).alias("line_items"),
         F.when(valid, local).alias("ordered_local"),
-    )
+    ))
 
 
 def decoded_orders(classified: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -43,7 +44,7 @@ def state_root(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir``. On a cluster the setting is required,
     since a machine-local folder would not survive the loss of an executor.
     Only a local session without the setting gets a fresh temporary folder,
-    which is then recorded in the session.
+    which is then set as the context's checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -55,7 +56,6 @@ def state_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="tidewell-state-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root
 

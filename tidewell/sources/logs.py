@@ -47,20 +47,20 @@ def read_log(spark: SparkSession, base_dir: str, table: str, fmt: str = "parquet
     return spark.read.schema(log_schema(table)).format(fmt).load(log_path(base_dir, table, fmt))
 
 
-def distinct_records(df: DataFrame, identity: list[str] | None = None) -> DataFrame:
-    """Keep one row per record position; landing copies are identical rows.
+def distinct_records(df: DataFrame) -> DataFrame:
+    """Keep one row per record position.
 
-    The aggregate that removes copies is partial on the map side, so the
-    shuffle carries each record once per input partition at most.
+    Landing copies are identical rows (same position, same content), so a
+    plain ``distinct`` removes them: a hash aggregate with a map-side partial
+    step, where de-duplicating on the position columns alone would need a
+    sort-based aggregate to carry the string payload.
     """
-    identity = identity or (["topic", "log_partition", "log_offset"]
-                            if "topic" in df.columns else ["log_partition", "log_offset"])
-    return df.dropDuplicates(identity)
+    return df.distinct()
 
 
 def load_records(spark: SparkSession, base_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read a log and keep each record once."""
-    return distinct_records(read_log(spark, base_dir, table, fmt), identity_columns(table))
+    return distinct_records(read_log(spark, base_dir, table, fmt))
 
 
 def with_millis(df: DataFrame, ts_col: str = "log_ts", out: str = "ts_ms") -> DataFrame:
