@@ -455,3 +455,215 @@ def intake_tap_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     stack = ", ".join(f"'{lab}', `{lab}`" for lab in TAP_LABELS)
     return both.select(F.expr(f"stack({len(TAP_LABELS)}, {stack}) as (label, records)")).select(
         "label", F.col("records").cast("long").alias("records"))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# The same results written independently as DuckDB SQL over the raw log
+# tables (views named order_log and store_log): window functions over whole
+# log partitions and an ASOF JOIN, where the Spark plans above use bucketed
+# running aggregates. Tests compare the two.
+
+ORDER_RECORDS_SQL = r"""
+WITH rec AS (SELECT DISTINCT * FROM order_log),
+obj AS (
+  SELECT *, coalesce(json_type(pv) = 'OBJECT', false) AS is_obj,
+    CASE WHEN json_type(pv) = 'OBJECT' THEN pv END AS pj
+  FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS pv FROM rec)
+),
+f AS (
+  SELECT *,
+    CASE WHEN is_obj THEN json_type(pj, '$.orderId') END AS t_id,
+    CASE WHEN is_obj THEN json_type(pj, '$.locationId') END AS t_loc,
+    CASE WHEN is_obj THEN json_type(pj, '$.finalAmount') END AS t_amt,
+    CASE WHEN is_obj THEN json_type(pj, '$.orderType') END AS t_type,
+    CASE WHEN is_obj THEN
+      CASE WHEN coalesce(json_type(pj, '$.orderLineItems'), 'NULL') <> 'NULL'
+           THEN json_extract(pj, '$.orderLineItems') ELSE json_extract(pj, '$.orderLineItemList') END
+    END AS items_j,
+    CASE WHEN is_obj THEN
+      CASE WHEN coalesce(json_type(pj, '$.orderedDateTime'), 'NULL') <> 'NULL'
+           THEN json_extract(pj, '$.orderedDateTime') ELSE json_extract(pj, '$.localDateTime') END
+    END AS date_j
+  FROM obj
+),
+g AS (
+  SELECT *,
+    CASE WHEN is_obj AND t_amt IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+         THEN TRY_CAST(json_extract_string(pj, '$.finalAmount') AS DECIMAL(38, 10)) END AS amt,
+    CASE WHEN items_j IS NOT NULL AND json_type(items_j) = 'ARRAY' THEN
+      coalesce(list_bool_and([
+        json_type(x) = 'OBJECT' AND coalesce(json_type(x, '$.item'), '') = 'VARCHAR'
+        AND coalesce(json_type(x, '$.count'), '') IN ('UBIGINT', 'BIGINT')
+        AND TRY_CAST(json_extract_string(x, '$.count') AS BIGINT) BETWEEN -2147483648 AND 2147483647
+        AND coalesce(json_type(x, '$.amount'), '') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+        FOR x IN json_extract(items_j, '$[*]')]), true)
+    ELSE false END AS items_ok,
+    CASE WHEN items_j IS NOT NULL AND json_type(items_j) = 'ARRAY' THEN json_array_length(items_j) END AS n_items_raw,
+    CASE WHEN date_j IS NULL OR json_type(date_j) = 'NULL' THEN 'none'
+         WHEN json_type(date_j) = 'VARCHAR' THEN 'text'
+         WHEN json_type(date_j) = 'ARRAY' THEN 'parts'
+         ELSE 'bad' END AS date_kind
+  FROM f
+),
+h AS (
+  SELECT *,
+    CASE WHEN date_kind = 'text' AND regexp_full_match(json_extract_string(date_j, '$'),
+              '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?')
+         THEN TRY_CAST(regexp_replace(replace(json_extract_string(date_j, '$'), 'T', ' '), '(\.\d{6})\d+$', '\1')
+                       AS TIMESTAMP)
+         WHEN date_kind = 'parts' THEN (
+           SELECT CASE WHEN len(p) BETWEEN 5 AND 7
+                        AND list_bool_and([json_type(e) IN ('UBIGINT', 'BIGINT') FOR e IN p])
+                        AND p[1]::BIGINT BETWEEN 1 AND 9999 AND p[2]::BIGINT BETWEEN 1 AND 12
+                        AND p[3]::BIGINT BETWEEN 1 AND 31 AND p[4]::BIGINT BETWEEN 0 AND 23
+                        AND p[5]::BIGINT BETWEEN 0 AND 59
+                        AND coalesce(p[6]::BIGINT, 0) BETWEEN 0 AND 59
+                        AND coalesce(p[7]::BIGINT, 0) BETWEEN 0 AND 999999999
+                  THEN try(make_timestamp(p[1]::BIGINT, p[2]::BIGINT, p[3]::BIGINT, p[4]::BIGINT, p[5]::BIGINT,
+                                          coalesce(p[6]::BIGINT, 0)::DOUBLE)
+                           + to_microseconds(coalesce(p[7]::BIGINT, 0) // 1000)) END
+           FROM (SELECT json_extract(date_j, '$[*]') AS p))
+    END AS local_ts
+  FROM g
+),
+c AS (
+  SELECT log_partition, log_offset, log_ts, rec_key, payload, pj,
+    CASE WHEN payload IS NULL THEN 'null_payload'
+         WHEN payload = '' THEN 'empty_payload'
+         WHEN NOT is_obj THEN 'malformed_json'
+         WHEN NOT (
+           coalesce(t_id, '') IN ('UBIGINT', 'BIGINT')
+           AND TRY_CAST(json_extract_string(pj, '$.orderId') AS BIGINT) BETWEEN -2147483648 AND 2147483647
+           AND coalesce(t_loc, '') = 'VARCHAR'
+           AND amt IS NOT NULL AND amt * 100 = floor(amt * 100) AND abs(amt) < 1e16
+           AND coalesce(t_type, '') = 'VARCHAR'
+           AND json_extract_string(pj, '$.orderType') IN ('GENERAL', 'RESTAURANT')
+           AND items_ok
+           AND (date_kind = 'none' OR (date_kind <> 'bad' AND local_ts IS NOT NULL)))
+         THEN 'invalid_field' END AS reason,
+    CASE WHEN is_obj THEN TRY_CAST(json_extract_string(pj, '$.orderId') AS INTEGER) END AS order_id_raw,
+    is_obj, amt, n_items_raw, local_ts
+  FROM h
+)
+SELECT log_partition, log_offset, log_ts, rec_key, payload, reason,
+  CASE WHEN reason IS NULL THEN order_id_raw END AS order_id,
+  CASE WHEN reason IS NULL THEN json_extract_string(pj, '$.locationId') END AS location_id,
+  CASE WHEN reason IS NULL THEN amt::DECIMAL(18, 2) END AS final_amount,
+  CASE WHEN reason IS NULL THEN json_extract_string(pj, '$.orderType') END AS order_type,
+  CASE WHEN reason IS NULL THEN n_items_raw::INTEGER END AS n_items,
+  CASE WHEN reason IS NULL THEN local_ts END AS ordered_local
+FROM c
+"""
+
+ORDER_DECODE_SQL = f"""
+SELECT log_partition, log_offset, rec_key, order_id, location_id, final_amount, order_type, n_items, ordered_local
+FROM ({ORDER_RECORDS_SQL}) WHERE reason IS NULL
+"""
+
+ORDER_REJECTS_SQL = f"""
+SELECT log_partition, log_offset, rec_key, payload, reason FROM ({ORDER_RECORDS_SQL}) WHERE reason IS NOT NULL
+"""
+
+ORDER_COUNTS_BY_STORE_SQL = f"""
+SELECT location_id, order_type, count(*) AS order_count
+FROM ({ORDER_DECODE_SQL}) GROUP BY location_id, order_type
+"""
+
+ORDER_REVENUE_BY_STORE_SQL = f"""
+SELECT location_id, order_type, count(*) AS order_count, sum(final_amount)::DECIMAL(28, 2) AS revenue
+FROM ({ORDER_DECODE_SQL}) GROUP BY location_id, order_type
+"""
+
+# Valid orders with event time (ms), stream time and lateness, one window of 15 s.
+ORDER_TIMING_SQL = f"""
+WITH v AS (
+  SELECT *, CASE WHEN ordered_local IS NOT NULL
+                 THEN (epoch_us(ordered_local) + 25200000000) // 1000 END AS direct_ms
+  FROM ({ORDER_RECORDS_SQL}) WHERE reason IS NULL
+),
+s AS (
+  SELECT *, max(direct_ms) OVER (PARTITION BY log_partition ORDER BY log_offset
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_ms
+  FROM v
+)
+SELECT *, coalesce(direct_ms, stream_ms) AS event_ms,
+  (coalesce(direct_ms, stream_ms) // 15000) * 15000 AS start_ms,
+  (coalesce(direct_ms, stream_ms) // 15000) * 15000 + 15000 AS end_ms,
+  stream_ms IS NOT NULL AND (coalesce(direct_ms, stream_ms) // 15000) * 15000 + 15000 <= stream_ms AS late
+FROM s WHERE coalesce(direct_ms, stream_ms) IS NOT NULL
+"""
+
+ORDER_EVENT_TIME_SQL = f"""
+SELECT log_partition, log_offset, order_id, location_id, order_type, make_timestamp(event_ms * 1000) AS event_ts,
+  direct_ms IS NULL AS from_fallback
+FROM ({ORDER_TIMING_SQL})
+"""
+
+ORDER_LATE_RECORDS_SQL = f"""
+SELECT log_partition, log_offset, location_id, order_type, make_timestamp(event_ms * 1000) AS event_ts,
+  make_timestamp(start_ms * 1000) AS window_start, make_timestamp(end_ms * 1000) AS window_end,
+  make_timestamp(stream_ms * 1000) AS stream_time
+FROM ({ORDER_TIMING_SQL}) WHERE late
+"""
+
+ORDER_WINDOW_REVENUE_SQL = f"""
+SELECT location_id, order_type, make_timestamp(start_ms * 1000) AS window_start,
+  make_timestamp(end_ms * 1000) AS window_end, count(*) AS order_count,
+  sum(final_amount)::DECIMAL(28, 2) AS revenue
+FROM ({ORDER_TIMING_SQL}) WHERE NOT late GROUP BY ALL
+"""
+
+ORDER_WINDOW_COUNTS_SQL = f"""
+WITH t AS ({ORDER_TIMING_SQL})
+SELECT location_id, order_type, make_timestamp(start_ms * 1000) AS window_start,
+  make_timestamp(end_ms * 1000) AS window_end, count(*) AS order_count
+FROM t WHERE NOT late AND end_ms <= (SELECT max(event_ms) FROM t) GROUP BY ALL
+"""
+
+STORE_VERSIONS_SQL = r"""
+WITH rec AS (SELECT DISTINCT * FROM store_log WHERE rec_key IS NOT NULL),
+o AS (
+  SELECT *, coalesce(json_type(pv) = 'OBJECT', false) AS is_obj,
+    CASE WHEN json_type(pv) = 'OBJECT' THEN pv END AS pj
+  FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS pv FROM rec)
+)
+SELECT log_partition, log_offset, log_ts, rec_key AS location_id, payload IS NULL AS deleted,
+  json_extract_string(pj, '$.locationId') AS body_location_id,
+  json_extract_string(pj, '$.address.addressLine1') AS address_line1,
+  json_extract_string(pj, '$.address.addressLine2') AS address_line2,
+  json_extract_string(pj, '$.address.city') AS city,
+  json_extract_string(pj, '$.address.state') AS state,
+  json_extract_string(pj, '$.address.zip') AS zip,
+  json_extract_string(pj, '$.contactNum') AS contact_num
+FROM o
+WHERE payload IS NULL OR (is_obj AND coalesce(json_type(pj, '$.address'), 'NULL') IN ('NULL', 'OBJECT'))
+"""
+
+STORE_SNAPSHOT_SQL = f"""
+SELECT location_id, body_location_id, address_line1, address_line2, city, state, zip, contact_num,
+  log_ts AS updated_at
+FROM ({STORE_VERSIONS_SQL})
+QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY log_offset DESC) = 1 AND NOT deleted
+"""
+
+STORE_REVENUE_WITH_ADDRESS_SQL = f"""
+SELECT r.location_id, r.order_type, r.order_count, r.revenue, s.address_line1, s.address_line2, s.city, s.state,
+  s.zip, s.contact_num
+FROM ({ORDER_REVENUE_BY_STORE_SQL}) r JOIN ({STORE_SNAPSHOT_SQL}) s ON r.location_id = s.location_id
+"""
+
+WINDOW_REVENUE_WITH_STORE_SQL = f"""
+WITH t AS ({ORDER_TIMING_SQL}),
+w AS (
+  SELECT location_id, order_type, start_ms, end_ms, count(*) AS order_count,
+    sum(final_amount)::DECIMAL(28, 2) AS revenue, max(log_ts) AS last_ts
+  FROM t WHERE NOT late GROUP BY ALL
+),
+s AS ({STORE_VERSIONS_SQL})
+SELECT w.location_id, w.order_type, make_timestamp(w.start_ms * 1000) AS window_start,
+  make_timestamp(w.end_ms * 1000) AS window_end, w.order_count, w.revenue,
+  s.address_line1, s.address_line2, s.city, s.state, s.zip, s.contact_num
+FROM w ASOF JOIN s ON w.location_id = s.location_id AND w.last_ts >= s.log_ts
+WHERE NOT s.deleted
+"""
