@@ -20,6 +20,18 @@ CASES = [
     (O.store_snapshot, O.STORE_SNAPSHOT_SQL),
     (O.store_revenue_with_address, O.STORE_REVENUE_WITH_ADDRESS_SQL),
     (O.window_revenue_with_store, O.WINDOW_REVENUE_WITH_STORE_SQL),
+    (O.order_type_routing, O.ORDER_TYPE_ROUTING_SQL),
+    (O.revenue_feed_by_type, O.REVENUE_FEED_BY_TYPE_SQL),
+    (O.counts_for_type, O.COUNTS_FOR_TYPE_SQL),
+    (O.count_for_store, O.COUNT_FOR_STORE_SQL),
+    (O.counts_all_types, O.COUNTS_ALL_TYPES_SQL),
+    (O.revenue_for_type, O.REVENUE_FOR_TYPE_SQL),
+    (O.revenue_for_store, O.REVENUE_FOR_STORE_SQL),
+    (O.window_counts_all_types, O.WINDOW_COUNTS_ALL_TYPES_SQL),
+    (O.window_counts_for_type, O.WINDOW_COUNTS_FOR_TYPE_SQL),
+    (O.window_counts_in_range, O.WINDOW_COUNTS_IN_RANGE_SQL),
+    (O.window_revenue_for_type, O.WINDOW_REVENUE_FOR_TYPE_SQL),
+    (O.intake_tap_counts, O.INTAKE_TAP_COUNTS_SQL),
 ]
 
 

@@ -88,3 +88,47 @@ def final_balances(txns: DataFrame) -> DataFrame:
 def account_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final balance per account."""
     return final_balances(usable_transactions(spark, base_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB over the raw txn_log table, with plain window functions per account.
+
+TXN_FIELDS_SQL = r"""
+WITH r AS (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS pv FROM (SELECT DISTINCT * FROM txn_log)),
+o AS (SELECT *, CASE WHEN json_type(pv) = 'OBJECT' THEN pv END AS pj FROM r),
+f AS (
+  SELECT log_partition, log_offset, rec_key,
+    json_extract_string(pj, '$.name') AS name,
+    CASE WHEN json_type(pj, '$.amount') IN ('UBIGINT', 'BIGINT')
+         THEN TRY_CAST(json_extract_string(pj, '$.amount') AS BIGINT) END AS amount,
+    CASE WHEN json_type(pj, '$.time') = 'VARCHAR'
+          AND regexp_full_match(json_extract_string(pj, '$.time'), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z')
+         THEN make_timestamp(epoch_us(TRY_CAST(regexp_replace(regexp_replace(
+                json_extract_string(pj, '$.time'), 'Z$', ''), '(\.\d{6})\d+$', '\1') AS TIMESTAMP)) // 1000 * 1000) END
+      AS txn_time
+  FROM o WHERE pj IS NOT NULL
+)
+SELECT *, rec_key IS NOT NULL AND amount IS NOT NULL AND txn_time IS NOT NULL AS valid FROM f
+"""
+
+ACCOUNT_BALANCES_SQL = f"""
+SELECT rec_key AS account, count(*) AS txn_count, sum(amount)::BIGINT AS balance,
+  greatest(max(txn_time), TIMESTAMP '1970-01-01 00:00:00') AS latest_time
+FROM ({TXN_FIELDS_SQL}) WHERE valid GROUP BY rec_key
+"""
+
+BALANCE_UPDATES_SQL = f"""
+WITH r AS (
+  SELECT rec_key AS account, log_partition, log_offset,
+    count(*) OVER w AS txn_count, (sum(amount) OVER w)::BIGINT AS balance,
+    greatest(max(txn_time) OVER w, TIMESTAMP '1970-01-01 00:00:00') AS latest_time
+  FROM ({TXN_FIELDS_SQL}) WHERE valid
+  WINDOW w AS (PARTITION BY rec_key ORDER BY log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT *, '{{"Count":' || txn_count || ',"Balance":' || balance || ',"Date":"'
+  || strftime(latest_time, '%Y-%m-%dT%H:%M:%S')
+  || CASE WHEN epoch_ms(latest_time) % 1000 = 0 THEN '' ELSE '.' || lpad((epoch_ms(latest_time) % 1000)::VARCHAR, 3, '0') END
+  || 'Z"}}' AS balance_json
+FROM r
+"""

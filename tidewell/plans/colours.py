@@ -88,3 +88,33 @@ def colour_count_changelog(parsed: DataFrame, bucket_ms: int = HOUR_MS) -> DataF
                   {"user_count": ("sum", F.col("delta"))})
     return ran.select("log_partition", "log_offset", "colour", "delta",
                       F.col("user_count").cast("long").alias("user_count"))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB over the raw colour_lines table. Java lower-cases a dotted capital I
+# to 'i' plus a combining dot, which the replace reproduces.
+
+COLOUR_LINE_PARSE_SQL = r"""
+WITH l AS (
+  SELECT log_partition, log_offset, log_ts, string_split(lower(replace(payload, 'İ', 'i̇')), ',') AS parts
+  FROM (SELECT DISTINCT * FROM colour_lines)
+  WHERE payload IS NOT NULL AND contains(payload, ',') AND NOT regexp_full_match(payload, ',+')
+)
+SELECT log_partition, log_offset, log_ts, parts[1] AS user_name,
+  CASE WHEN len(parts) > 1 AND parts[2] <> '' THEN parts[2] END AS colour,
+  coalesce(len(parts) > 1 AND parts[2] IN ('red', 'green', 'blue'), false) AS valid
+FROM l
+"""
+
+COLOUR_CHOICE_TABLE_SQL = f"""
+SELECT user_name, colour FROM ({COLOUR_LINE_PARSE_SQL}) WHERE valid
+QUALIFY row_number() OVER (PARTITION BY user_name ORDER BY log_ts DESC, log_partition DESC, log_offset DESC) = 1
+"""
+
+FAVOURITE_COLOUR_COUNT_SQL = f"""
+SELECT e.colour, count(c.user_name) AS user_count
+FROM (SELECT DISTINCT colour FROM ({COLOUR_LINE_PARSE_SQL}) WHERE valid) e
+LEFT JOIN ({COLOUR_CHOICE_TABLE_SQL}) c ON c.colour = e.colour
+GROUP BY e.colour
+"""

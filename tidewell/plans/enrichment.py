@@ -82,3 +82,53 @@ def purchase_snapshot_inner(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def purchase_snapshot_left(spark: SparkSession, base_dir: str) -> DataFrame:
     return _snapshot_join(spark, base_dir, "left")
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB over the raw purchase_log and user_log tables: an ASOF JOIN for the
+# as-of form and a ranked snapshot for the lookup form.
+
+_PURCHASES_SQL = """
+SELECT log_partition, log_offset, log_ts, rec_key AS user_name, payload AS purchase
+FROM (SELECT DISTINCT * FROM purchase_log) WHERE rec_key IS NOT NULL AND payload IS NOT NULL
+"""
+
+_USERS_SQL = """
+SELECT log_ts, rec_key, payload FROM (SELECT DISTINCT * FROM user_log) WHERE rec_key IS NOT NULL
+"""
+
+PURCHASE_ENRICHMENT_SQL = f"""
+WITH j AS (
+  SELECT p.*, u.rec_key IS NOT NULL AND u.payload IS NOT NULL AS matched,
+    CASE WHEN u.rec_key IS NOT NULL THEN u.payload END AS user_info
+  FROM ({_PURCHASES_SQL}) p ASOF LEFT JOIN ({_USERS_SQL}) u
+    ON p.user_name = u.rec_key AND p.log_ts >= u.log_ts
+)
+SELECT log_partition, log_offset, user_name, purchase, matched, user_info,
+  'Purchase :' || purchase || CASE WHEN user_info IS NULL THEN 'UserInfo : null'
+                                   ELSE 'UserInfo : [' || user_info || ']' END AS enriched
+FROM j
+"""
+
+PURCHASE_USER_ASOF_INNER_SQL = f"""
+SELECT log_partition, log_offset, user_name, purchase, user_info, enriched
+FROM ({PURCHASE_ENRICHMENT_SQL}) WHERE matched
+"""
+
+_USER_SNAPSHOT_SQL = """
+SELECT rec_key, payload AS user_info FROM (SELECT DISTINCT * FROM user_log) WHERE rec_key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY rec_key ORDER BY log_ts DESC, log_partition DESC, log_offset DESC) = 1
+  AND payload IS NOT NULL
+"""
+
+PURCHASE_SNAPSHOT_LEFT_SQL = f"""
+SELECT p.log_partition, p.log_offset, p.user_name, p.purchase, s.user_info,
+  'Purchase :' || p.purchase || CASE WHEN s.user_info IS NULL THEN 'UserInfo : null'
+                                     ELSE 'UserInfo : [' || s.user_info || ']' END AS enriched
+FROM ({_PURCHASES_SQL}) p LEFT JOIN ({_USER_SNAPSHOT_SQL}) s ON p.user_name = s.rec_key
+"""
+
+PURCHASE_SNAPSHOT_INNER_SQL = f"""
+SELECT * FROM ({PURCHASE_SNAPSHOT_LEFT_SQL}) WHERE user_info IS NOT NULL
+"""

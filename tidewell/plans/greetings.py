@@ -17,6 +17,7 @@ from ..functions import time as T
 from ..functions.text import code_points
 from ..operators.fence import fence
 from ..sources.logs import load_records
+from .reference_sql import upper_full
 
 ENGLISH_TOPIC = "greetings"
 
@@ -131,3 +132,87 @@ def message_characters(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.posexplode(code_points(F.col("message"))).alias("position", "__c")).select(
         "topic", "log_partition", "log_offset", F.col("position").cast("int").alias("position"),
         "key_upper", F.upper(F.col("__c")).alias("ch"))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB over the raw greeting_log table.
+
+GREETING_CLASSIFIED_SQL = r"""
+WITH r AS (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS pv FROM (SELECT DISTINCT * FROM greeting_log)),
+o AS (SELECT *, CASE WHEN json_type(pv) = 'OBJECT' THEN pv END AS pj FROM r),
+f AS (
+  SELECT *, coalesce(json_type(pj, '$.message'), 'NULL') AS t_msg, coalesce(json_type(pj, '$.timeStamp'), 'NULL') AS t_ts,
+    json_extract(pj, '$.timeStamp') AS ts_j
+  FROM o
+),
+g AS (
+  SELECT *,
+    CASE WHEN t_ts = 'VARCHAR' AND regexp_full_match(json_extract_string(ts_j, '$'),
+              '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?')
+         THEN TRY_CAST(regexp_replace(replace(json_extract_string(ts_j, '$'), 'T', ' '), '(\.\d{6})\d+$', '\1')
+                       AS TIMESTAMP)
+         WHEN t_ts = 'ARRAY' THEN (
+           SELECT CASE WHEN len(p) BETWEEN 5 AND 7
+                        AND list_bool_and([json_type(e) IN ('UBIGINT', 'BIGINT') FOR e IN p])
+                        AND p[1]::BIGINT BETWEEN 1 AND 9999 AND p[2]::BIGINT BETWEEN 1 AND 12
+                        AND p[3]::BIGINT BETWEEN 1 AND 31 AND p[4]::BIGINT BETWEEN 0 AND 23
+                        AND p[5]::BIGINT BETWEEN 0 AND 59
+                        AND coalesce(p[6]::BIGINT, 0) BETWEEN 0 AND 59
+                        AND coalesce(p[7]::BIGINT, 0) BETWEEN 0 AND 999999999
+                  THEN try(make_timestamp(p[1]::BIGINT, p[2]::BIGINT, p[3]::BIGINT, p[4]::BIGINT, p[5]::BIGINT,
+                                          coalesce(p[6]::BIGINT, 0)::DOUBLE)
+                           + to_microseconds(coalesce(p[7]::BIGINT, 0) // 1000)) END
+           FROM (SELECT json_extract(ts_j, '$[*]') AS p))
+    END AS local_ts
+  FROM f
+)
+SELECT topic, log_partition, log_offset, rec_key, payload,
+  payload IS NULL OR (pj IS NOT NULL AND t_msg IN ('NULL', 'VARCHAR')
+                      AND (t_ts = 'NULL' OR local_ts IS NOT NULL)) AS decoded,
+  payload IS NOT NULL AS has_value,
+  CASE WHEN t_msg = 'VARCHAR' THEN json_extract_string(pj, '$.message') END AS message,
+  local_ts AS time_stamp
+FROM g
+"""
+
+GREETING_DECODE_SQL = f"""
+SELECT topic, log_partition, log_offset, rec_key, has_value, message,
+  CASE WHEN has_value THEN time_stamp END AS time_stamp
+FROM ({GREETING_CLASSIFIED_SQL}) WHERE decoded
+"""
+
+GREETING_REJECT_BUDGET_SQL = f"""
+SELECT topic, count(*) FILTER (WHERE NOT decoded) AS rejected, count(*) FILTER (WHERE NOT decoded) > 2 AS over_budget
+FROM ({GREETING_CLASSIFIED_SQL}) GROUP BY topic
+"""
+
+GREETING_FEED_MERGE_SQL = """
+SELECT DISTINCT topic, log_partition, log_offset, rec_key, payload FROM greeting_log
+"""
+
+_KEPT_SQL = f"""
+SELECT * FROM ({GREETING_DECODE_SQL})
+WHERE rec_key IS NOT NULL AND has_value AND message IS NOT NULL AND message <> 'Transient Error'
+"""
+
+MESSAGE_CLEANUP_SQL = f"""
+SELECT topic, log_partition, log_offset, rec_key, {upper_full("message")} AS message, time_stamp
+FROM ({_KEPT_SQL})
+"""
+
+MESSAGE_UPPERCASE_SQL = f"""
+SELECT log_partition, log_offset, rec_key, {upper_full("message")} AS message, time_stamp
+FROM ({GREETING_DECODE_SQL}) WHERE has_value AND topic = 'greetings'
+"""
+
+MESSAGE_CHARACTERS_SQL = f"""
+WITH c AS (
+  SELECT topic, log_partition, log_offset, {upper_full("rec_key")} AS key_upper,
+    regexp_extract_all(message, '(?s).') AS chars
+  FROM ({_KEPT_SQL})
+)
+SELECT topic, log_partition, log_offset, (generate_subscripts(chars, 1) - 1)::INTEGER AS position, key_upper,
+  {upper_full("unnest(chars)")} AS ch
+FROM c
+"""

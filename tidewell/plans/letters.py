@@ -45,3 +45,35 @@ def abbreviation_description_interval_join(spark: SparkSession, base_dir: str) -
     """Full outer join of records with equal keys within 5 s of each other."""
     return band_join(load_records(spark, base_dir, "abbreviation_log"),
                      load_records(spark, base_dir, "description_log"))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB over the raw abbreviation_log and description_log tables: ranked
+# tables and a full outer join with a band condition.
+
+ABBREVIATION_DESCRIPTION_JOIN_SQL = """
+WITH a AS (
+  SELECT rec_key, payload FROM (SELECT DISTINCT * FROM abbreviation_log) WHERE rec_key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY rec_key ORDER BY log_offset DESC) = 1 AND payload IS NOT NULL
+),
+d AS (
+  SELECT rec_key, payload FROM (SELECT DISTINCT * FROM description_log) WHERE rec_key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY rec_key ORDER BY log_offset DESC) = 1 AND payload IS NOT NULL
+)
+SELECT a.rec_key, a.payload AS abbreviation, d.payload AS description FROM a JOIN d USING (rec_key)
+"""
+
+ABBREVIATION_DESCRIPTION_INTERVAL_JOIN_SQL = """
+WITH a AS (
+  SELECT rec_key, log_partition, log_offset, payload, epoch_ms(log_ts) AS t
+  FROM (SELECT DISTINCT * FROM abbreviation_log) WHERE rec_key IS NOT NULL AND payload IS NOT NULL
+),
+d AS (
+  SELECT rec_key, log_partition, log_offset, payload, epoch_ms(log_ts) AS t
+  FROM (SELECT DISTINCT * FROM description_log) WHERE rec_key IS NOT NULL AND payload IS NOT NULL
+)
+SELECT coalesce(a.rec_key, d.rec_key) AS rec_key, a.log_partition AS a_partition, a.log_offset AS a_offset,
+  a.payload AS abbreviation, d.log_partition AS d_partition, d.log_offset AS d_offset, d.payload AS description
+FROM a FULL OUTER JOIN d ON a.rec_key = d.rec_key AND abs(a.t - d.t) <= 5000
+"""

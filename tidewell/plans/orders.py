@@ -667,3 +667,61 @@ SELECT w.location_id, w.order_type, make_timestamp(w.start_ms * 1000) AS window_
 FROM w ASOF JOIN s ON w.location_id = s.location_id AND w.last_ts >= s.log_ts
 WHERE NOT s.deleted
 """
+
+ORDER_TYPE_ROUTING_SQL = f"""
+SELECT log_partition, log_offset, location_id AS key, order_id, location_id, final_amount, order_type,
+  CASE order_type WHEN 'GENERAL' THEN 'general_orders' WHEN 'RESTAURANT' THEN 'restaurant_orders' END AS branch
+FROM ({ORDER_DECODE_SQL})
+"""
+
+REVENUE_FEED_BY_TYPE_SQL = f"""
+SELECT log_partition, log_offset, location_id, final_amount, order_type FROM ({ORDER_DECODE_SQL})
+"""
+
+COUNTS_FOR_TYPE_SQL = f"""
+SELECT location_id, order_count FROM ({ORDER_COUNTS_BY_STORE_SQL}) WHERE order_type = 'GENERAL'
+"""
+
+COUNT_FOR_STORE_SQL = f"""
+SELECT location_id, order_count FROM ({ORDER_COUNTS_BY_STORE_SQL})
+WHERE order_type = 'GENERAL' AND location_id = 'store_0000001'
+"""
+
+COUNTS_ALL_TYPES_SQL = f"SELECT location_id, order_count, order_type FROM ({ORDER_COUNTS_BY_STORE_SQL})"
+
+REVENUE_FOR_TYPE_SQL = f"SELECT * FROM ({ORDER_REVENUE_BY_STORE_SQL}) WHERE order_type = 'RESTAURANT'"
+
+REVENUE_FOR_STORE_SQL = f"""
+SELECT * FROM ({ORDER_REVENUE_BY_STORE_SQL}) WHERE order_type = 'GENERAL' AND location_id = 'store_0000001'
+"""
+
+WINDOW_COUNTS_ALL_TYPES_SQL = f"""
+SELECT location_id, order_count, order_type, window_start AS start_window, window_end AS end_window
+FROM ({ORDER_WINDOW_REVENUE_SQL})
+"""
+
+WINDOW_COUNTS_FOR_TYPE_SQL = f"SELECT * FROM ({WINDOW_COUNTS_ALL_TYPES_SQL}) WHERE order_type = 'GENERAL'"
+
+WINDOW_COUNTS_IN_RANGE_SQL = f"""
+SELECT * FROM ({WINDOW_COUNTS_ALL_TYPES_SQL})
+WHERE start_window BETWEEN TIMESTAMP '2026-03-03 00:00:00' AND TIMESTAMP '2026-03-03 12:00:00'
+"""
+
+WINDOW_REVENUE_FOR_TYPE_SQL = f"""
+SELECT location_id, revenue AS total_revenue, order_count, order_type, window_start AS start_window,
+  window_end AS end_window
+FROM ({ORDER_WINDOW_REVENUE_SQL}) WHERE order_type = 'RESTAURANT'
+"""
+
+INTAKE_TAP_COUNTS_SQL = f"""
+WITH c AS ({ORDER_RECORDS_SQL}), t AS ({ORDER_TIMING_SQL})
+SELECT * FROM (VALUES
+  ('all', (SELECT count(*) FROM c)),
+  ('rejected', (SELECT count(*) FROM c WHERE reason IS NOT NULL)),
+  ('valid', (SELECT count(*) FROM c WHERE reason IS NULL)),
+  ('general_orders', (SELECT count(*) FROM c WHERE order_type = 'GENERAL')),
+  ('restaurant_orders', (SELECT count(*) FROM c WHERE order_type = 'RESTAURANT')),
+  ('no_event_time', (SELECT count(*) FROM c WHERE reason IS NULL) - (SELECT count(*) FROM t)),
+  ('late', (SELECT count(*) FROM t WHERE late))
+) AS v(label, records)
+"""

@@ -48,3 +48,33 @@ def running_counts(tokens: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
 
 def word_count_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return running_counts(text_tokens(spark, base_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB over the raw text_lines table. Java lower-cases a dotted capital I
+# to 'i' plus a combining dot, which the replace reproduces.
+
+TEXT_TOKENS_SQL = r"""
+WITH l AS (
+  SELECT log_partition, log_offset, log_ts, lower(replace(payload, 'İ', 'i̇')) AS line
+  FROM (SELECT DISTINCT * FROM text_lines) WHERE payload IS NOT NULL
+),
+t AS (
+  SELECT *, CASE WHEN line = '' THEN ['']
+                 WHEN regexp_matches(line, '^[^A-Za-z0-9_]') AND regexp_matches(line, '[A-Za-z0-9_]')
+                 THEN list_concat([''], regexp_extract_all(line, '[A-Za-z0-9_]+'))
+                 ELSE regexp_extract_all(line, '[A-Za-z0-9_]+') END AS tokens
+  FROM l
+)
+SELECT log_partition, log_offset, log_ts, unnest(tokens) AS word, generate_subscripts(tokens, 1) - 1 AS position
+FROM t
+"""
+
+WORD_COUNT_SQL = f"SELECT word, count(*) AS count FROM ({TEXT_TOKENS_SQL}) GROUP BY word"
+
+WORD_COUNT_UPDATES_SQL = f"""
+SELECT log_partition, log_offset, position::INTEGER AS position, word,
+  row_number() OVER (PARTITION BY word ORDER BY log_ts, log_partition, log_offset, position) AS running_count
+FROM ({TEXT_TOKENS_SQL})
+"""

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from ..functions.text import utf16_length
 from ..operators.aggregates import distinct_set, ordered_concat
 from ..operators.tables import latest_by_key
-from ..sources.logs import load_records
 from ..operators.windows import hopping, on_time, sliding_counts, stream_time, tumbling
+from ..sources.logs import load_records
+from .reference_sql import upper_full
 
 SECOND_MS = 1_000
 TUMBLE_MS = 5 * SECOND_MS
@@ -128,3 +129,90 @@ def word_sliding_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = timed.where(F.col("stream_time_ms").isNull()
                        | (F.col("ts_ms") >= F.col("stream_time_ms") - F.lit(SLIDE_MS)))
     return _with_bounds(sliding_counts(kept, "rec_key", "ts_ms", SLIDE_MS))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB over the raw word_log table: window functions over whole log
+# partitions and a range self-join for the sliding windows.
+
+WORD_KEYED_SQL = """
+SELECT * FROM (SELECT DISTINCT * FROM word_log) WHERE rec_key IS NOT NULL AND payload IS NOT NULL
+"""
+
+WORD_KEY_COUNTS_SQL = f"""
+SELECT rec_key, count(*) AS record_count FROM ({WORD_KEYED_SQL}) GROUP BY rec_key
+"""
+
+WORD_VALUE_COUNTS_SQL = """
+SELECT payload AS word, count(*) AS record_count
+FROM (SELECT DISTINCT * FROM word_log) WHERE payload IS NOT NULL GROUP BY payload
+"""
+
+WORD_REDUCE_CONCAT_SQL = f"""
+SELECT rec_key, CASE WHEN count(*) = 1 THEN string_agg(payload, '-' ORDER BY log_offset)
+                     ELSE {upper_full("string_agg(payload, '-' ORDER BY log_offset)")} END AS reduced
+FROM ({WORD_KEYED_SQL}) GROUP BY rec_key
+"""
+
+WORD_DISTINCT_SETS_SQL = f"""
+SELECT rec_key, list_sort(list(DISTINCT payload)) AS words, count(DISTINCT payload)::INTEGER AS word_count,
+  count(*) AS record_count
+FROM ({WORD_KEYED_SQL}) GROUP BY rec_key
+"""
+
+WORD_TABLE_LATEST_SQL = """
+SELECT rec_key, payload AS word FROM (SELECT DISTINCT * FROM word_log) WHERE rec_key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY rec_key ORDER BY log_offset DESC) = 1 AND payload IS NOT NULL
+"""
+
+CURRENT_WORDS_SQL = f"""
+SELECT rec_key, {upper_full("word")} AS word FROM ({WORD_TABLE_LATEST_SQL})
+WHERE length(word) + length(regexp_replace(word, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')) > 2
+"""
+
+WORD_TIMED_SQL = f"""
+SELECT *, epoch_ms(log_ts) AS ts_ms,
+  max(epoch_ms(log_ts)) OVER (PARTITION BY log_partition ORDER BY log_offset
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_ms
+FROM ({WORD_KEYED_SQL})
+"""
+
+WORD_TUMBLING_COUNTS_SQL = f"""
+SELECT rec_key, make_timestamp((ts_ms // 5000) * 5000 * 1000) AS window_start,
+  make_timestamp(((ts_ms // 5000) * 5000 + 5000) * 1000) AS window_end, count(*) AS record_count
+FROM ({WORD_TIMED_SQL})
+WHERE stream_ms IS NULL OR (ts_ms // 5000) * 5000 + 5000 > stream_ms
+GROUP BY ALL
+"""
+
+WORD_HOPPING_COUNTS_SQL = f"""
+WITH w AS (
+  SELECT rec_key, ts_ms, stream_ms, unnest([(ts_ms // 3000) * 3000, (ts_ms // 3000) * 3000 - 3000]) AS s
+  FROM ({WORD_TIMED_SQL})
+)
+SELECT rec_key, make_timestamp(s * 1000) AS window_start, make_timestamp((s + 5000) * 1000) AS window_end,
+  count(*) AS record_count
+FROM w WHERE s + 5000 > ts_ms AND (stream_ms IS NULL OR s + 5000 > stream_ms)
+GROUP BY ALL
+"""
+
+WORD_TUMBLING_FINAL_SQL = f"""
+WITH t AS ({WORD_TIMED_SQL}),
+c AS (SELECT log_partition, max(ts_ms) AS clock FROM t GROUP BY log_partition)
+SELECT rec_key, make_timestamp((ts_ms // 5000) * 5000 * 1000) AS window_start,
+  make_timestamp(((ts_ms // 5000) * 5000 + 5000) * 1000) AS window_end, count(*) AS record_count
+FROM t JOIN c USING (log_partition)
+WHERE (stream_ms IS NULL OR (ts_ms // 5000) * 5000 + 5000 > stream_ms)
+  AND (ts_ms // 5000) * 5000 + 5000 <= clock
+GROUP BY ALL
+"""
+
+WORD_SLIDING_COUNTS_SQL = f"""
+WITH k AS (SELECT rec_key, ts_ms FROM ({WORD_TIMED_SQL}) WHERE stream_ms IS NULL OR ts_ms >= stream_ms - 5000),
+e AS (SELECT DISTINCT rec_key, unnest([ts_ms, ts_ms + 5001]) AS end_ms FROM k)
+SELECT e.rec_key, make_timestamp((e.end_ms - 5000) * 1000) AS window_start, make_timestamp(e.end_ms * 1000) AS window_end,
+  count(*) AS record_count
+FROM e JOIN k ON e.rec_key = k.rec_key AND k.ts_ms BETWEEN e.end_ms - 5000 AND e.end_ms
+GROUP BY ALL
+"""
