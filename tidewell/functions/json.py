@@ -18,14 +18,15 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def is_object_text(text: Column) -> Column:
-    """True when the text parses as exactly one JSON object.
+def object_variant(text: Column, parsed: Column | None = None) -> Column:
+    """The parsed variant when the text is exactly one JSON object, else null.
 
     A parse that starts with ``{`` can only be an object; the closing brace
-    check also rejects trailing text after the object.
+    check also rejects trailing text after the object. Pass ``parsed`` when
+    the text was already parsed, so it is parsed once.
     """
-    return (text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
-            & F.try_parse_json(text).isNotNull())
+    v = F.try_parse_json(text) if parsed is None else parsed
+    return F.when(text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"), v)
 
 
 def field(v: Column, name: str) -> Column:

@@ -44,28 +44,34 @@ def running(df: DataFrame, partition_by: list[str], order_by: list[str], bucket:
     w_in = (Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order_by])
             .rowsBetween(Window.unboundedPreceding, frame_end))
 
+    w_bucket = Window.partitionBy(*keys)
     within_cols = []
     total_cols = []
     for name, (kind, col) in aggs.items():
         if kind == "count":
             within_cols.append(F.count(col).over(w_in).alias(f"__w_{name}"))
-            total_cols.append(F.count(col).alias(f"__t_{name}"))
+            total_cols.append(F.count(col).over(w_bucket).alias(f"__t_{name}"))
         elif kind == "sum":
             within_cols.append(F.sum(col).over(w_in).alias(f"__w_{name}"))
-            total_cols.append(F.sum(col).alias(f"__t_{name}"))
+            total_cols.append(F.sum(col).over(w_bucket).alias(f"__t_{name}"))
         elif kind == "max":
             within_cols.append(F.max(col).over(w_in).alias(f"__w_{name}"))
-            total_cols.append(F.max(col).alias(f"__t_{name}"))
+            total_cols.append(F.max(col).over(w_bucket).alias(f"__t_{name}"))
         elif kind == "min":
             within_cols.append(F.min(col).over(w_in).alias(f"__w_{name}"))
-            total_cols.append(F.min(col).alias(f"__t_{name}"))
+            total_cols.append(F.min(col).over(w_bucket).alias(f"__t_{name}"))
         else:
             within_cols.append(F.last(col, ignorenulls=True).over(w_in).alias(f"__w_{name}"))
-            total_cols.append(F.max_by(col, F.when(col.isNotNull(), ordering)).alias(f"__t_{name}"))
+            total_cols.append(F.max_by(col, F.when(col.isNotNull(), ordering)).over(w_bucket)
+                              .alias(f"__t_{name}"))
 
-    within = df.select("*", *within_cols)
+    # One shuffle by (key, bucket) feeds both the running values and the
+    # bucket totals, so the input is computed once.
+    within = df.select("*", *within_cols, *total_cols)
 
-    totals = df.groupBy(*keys).agg(*total_cols)
+    # The rows are already clustered by (key, bucket): one row per bucket
+    # needs no further shuffle.
+    totals = within.groupBy(*keys).agg(*[F.max(f"__t_{name}").alias(f"__t_{name}") for name in aggs])
     w_carry = (Window.partitionBy(*partition_by).orderBy(F.col(bucket))
                .rowsBetween(Window.unboundedPreceding, -1))
     carry_cols = []
@@ -99,4 +105,4 @@ def running(df: DataFrame, partition_by: list[str], order_by: list[str], bucket:
             outs.append(F.least(w, c).alias(name))
         else:
             outs.append(F.coalesce(w, c).alias(name))
-    return joined.select(*[F.col(c) for c in df.columns], *outs)
+    return joined.select(*[within[c] for c in df.columns], *outs)

@@ -25,18 +25,18 @@ def decode_transactions(records: DataFrame) -> DataFrame:
     """One row per record whose payload is one JSON object, with the fields
     read by name and a ``valid`` flag."""
     payload = F.col("payload")
-    df = records.where(J.is_object_text(payload)).withColumn("__v", F.try_parse_json(payload))
+    df = records.withColumn("__v", J.object_variant(payload))
     v = F.col("__v")
     amount, time = J.field(v, "amount"), J.field(v, "time")
     out = df.select(
-        "log_partition", "log_offset", "log_ts", "rec_key",
+        "log_partition", "log_offset", "log_ts", "rec_key", v.isNotNull().alias("__object"),
         J.as_string(J.field(v, "name")).alias("name"),
         F.when(J.is_integer(amount), J.as_long(amount)).alias("amount"),
-        F.when(J.is_string(time), T.parse_iso_instant_z(J.as_string(time))).alias("__time"))
-    out = out.withColumn("txn_time", T.truncate_to_millis(F.col("__time"))).drop("__time")
+        T.truncate_to_millis(F.when(J.is_string(time), T.parse_iso_instant_z(J.as_string(time))))
+        .alias("txn_time"))
     out = out.withColumn("valid", F.col("rec_key").isNotNull() & F.col("amount").isNotNull()
                          & F.col("txn_time").isNotNull())
-    return fence(out)
+    return fence(out).where(F.col("__object")).drop("__object")
 
 
 def usable_transactions(spark: SparkSession, base_dir: str) -> DataFrame:

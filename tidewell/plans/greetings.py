@@ -31,7 +31,7 @@ def classify_greetings(records: DataFrame) -> DataFrame:
     """Every record with ``decoded`` (false for rejects), ``has_value``,
     ``message`` and ``time_stamp``."""
     payload = F.col("payload")
-    df = records.withColumn("__v", F.when(J.is_object_text(payload), F.try_parse_json(payload)))
+    df = records.withColumn("__v", J.object_variant(payload))
     v = F.col("__v")
     msg, ts = J.field(v, "message"), J.field(v, "timeStamp")
     local = (F.when(J.is_string(ts), T.parse_iso_local(J.as_string(ts)))

@@ -66,8 +66,7 @@ def classify_orders(records: DataFrame) -> DataFrame:
     """Every record with ``reason`` (null for a valid order) and the decoded
     order fields (null unless valid)."""
     payload = F.col("payload")
-    v = F.try_parse_json(payload)
-    df = records.withColumn("__v", F.when(J.is_object_text(payload), v))
+    df = records.withColumn("__v", J.object_variant(payload))
     pv = F.col("__v")
     order_id, location, amount = J.field(pv, "orderId"), J.field(pv, "locationId"), J.field(pv, "finalAmount")
     otype = J.field(pv, "orderType")
@@ -79,8 +78,10 @@ def classify_orders(records: DataFrame) -> DataFrame:
                          "__amount": F.try_variant_get(amount, "$", "decimal(38,10)")})
 
     items = F.col("__items")
+    # An element that is not an object has none of the fields, so the field
+    # checks also reject it.
     items_ok = items.isNotNull() & J.is_array(items_v) & F.forall(items, lambda x: (
-        J.is_object(x) & J.is_string(J.field(x, "item")) & J.is_int32(J.field(x, "count"))
+        J.is_string(J.field(x, "item")) & J.is_int32(J.field(x, "count"))
         & J.is_number(J.field(x, "amount")) & F.try_variant_get(x, "$.amount", "decimal(38,10)").isNotNull()))
 
     date = F.col("__date")
@@ -372,8 +373,7 @@ def store_versions(records: DataFrame) -> DataFrame:
     are one JSON object whose address is an object or null. Other records
     change nothing and are left out. Fields are taken as sent."""
     payload = F.col("payload")
-    v = F.when(J.is_object_text(payload), F.try_parse_json(payload))
-    df = records.where(F.col("rec_key").isNotNull()).withColumn("__v", v)
+    df = records.where(F.col("rec_key").isNotNull()).withColumn("__v", J.object_variant(payload))
     address = J.field(F.col("__v"), "address")
     counting = payload.isNull() | (F.col("__v").isNotNull()
                                    & (J.is_absent_or_null(address) | J.is_object(address)))
