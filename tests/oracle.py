@@ -59,3 +59,15 @@ def assert_same_rows(df, con, sql, columns=None, show=5):
         extra = [r for r in got if r not in ws][:show]
         missing = [r for r in want if r not in gs][:show]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected\nunexpected: {extra}\nmissing: {missing}")
+
+
+def assert_same_rows_df(got_df, want_df, columns=None, show=5):
+    """Compare two Spark results as multisets of rows."""
+    columns = columns or want_df.columns
+    got = sorted(spark_rows(got_df, columns), key=_key)
+    want = sorted(spark_rows(want_df, columns), key=_key)
+    if got != want:
+        gs, ws = set(got), set(want)
+        extra = [r for r in got if r not in ws][:show]
+        missing = [r for r in want if r not in gs][:show]
+        raise AssertionError(f"{len(got)} rows vs {len(want)} expected\nunexpected: {extra}\nmissing: {missing}")

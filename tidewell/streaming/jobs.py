@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..plans import balances, colours, greetings, orders, text, words
+from ..operators.tables import latest_by_key
 from ..session import new_run_folder
 from ..sources.logs import identity_columns
 from . import sinks, stateful
@@ -310,21 +311,30 @@ def message_cleanup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 ENRICH_SCHEMA = ("log_partition int, log_offset bigint, user_name string, purchase string, matched boolean, "
                  "user_info string, enriched string")
-PROFILE_STATE_SCHEMA = "deleted boolean, user_info string, ts long, side int, part int, off long"
+ENRICH_REVISION_SCHEMA = ENRICH_SCHEMA + ", revision int"
+PROFILE_STATE_SCHEMA = "versions string, purchases string"
 
 
 def start_purchase_enrichment(spark: SparkSession, base_dir: str, out: str, checkpoint: str,
-                              max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+                              max_files: int | None = None, available_now: bool = True,
+                              retention: str | None = None) -> StreamingQuery:
+    """As-of enrichment of purchases from both logs as streams. Output rows
+    carry a revision; ``read_enrichment`` keeps the latest per purchase.
+    ``retention`` (for example "1 hour") bounds the state with a watermark on
+    record time; without it every purchase stays in state."""
     def side(table: str, tag: int) -> DataFrame:
         rows = read_log_stream(spark, base_dir, table, max_files_per_trigger=max_files)
         rows = rows.where(F.col("rec_key").isNotNull())
         if tag == 1:
             rows = rows.where(F.col("payload").isNotNull())
-        return rows.select(F.lit(tag).alias("side"), "rec_key", F.unix_micros("log_ts").alias("ts"),
+        rows = rows.select(F.lit(tag).alias("side"), "rec_key", "log_ts", F.unix_micros("log_ts").alias("ts"),
                            F.col("log_partition").alias("part"), F.col("log_offset").alias("off"), "payload")
-    merged = side("user_log", 0).unionByName(side("purchase_log", 1)).dropDuplicates(["side", "part", "off"])
+        return rows.withWatermark("log_ts", retention) if retention else rows
+    merged = side("user_log", 0).unionByName(side("purchase_log", 1))
+    retention_ms = _interval_ms(spark, retention) if retention else None
     enriched = merged.groupBy("rec_key").applyInPandasWithState(
-        stateful.enrich_purchases, ENRICH_SCHEMA, PROFILE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        stateful.enrich_purchases(retention_ms), ENRICH_REVISION_SCHEMA, PROFILE_STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
     w = (enriched.writeStream.outputMode("append").format("parquet")
          .option("checkpointLocation", checkpoint).option("path", out))
     if available_now:
@@ -332,10 +342,23 @@ def start_purchase_enrichment(spark: SparkSession, base_dir: str, out: str, chec
     return w.start()
 
 
+def _interval_ms(spark: SparkSession, text: str) -> int:
+    row = spark.sql(f"SELECT unix_millis(TIMESTAMP'1970-01-01 00:00:00 UTC' + INTERVAL {text}) AS ms").first()
+    return int(row["ms"])
+
+
+def read_enrichment(spark: SparkSession, out: str) -> DataFrame:
+    """The latest revision of every enriched purchase."""
+    cols = [c.strip().split(" ")[0] for c in ENRICH_SCHEMA.split(",")]
+    rows = spark.read.schema(ENRICH_REVISION_SCHEMA).parquet(out).withColumn("deleted", F.lit(False))
+    return latest_by_key(rows, ["log_partition", "log_offset"], ["revision"],
+                         [c for c in cols if c not in ("log_partition", "log_offset")]).select(*cols)
+
+
 def purchase_enrichment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ckpt = _paths(spark, "purchase_enrichment")
     sinks.run_to_end(start_purchase_enrichment(spark, base_dir, out, ckpt))
-    return spark.read.schema(ENRICH_SCHEMA).parquet(out)
+    return read_enrichment(spark, out)
 
 
 # ------------------------------------------------------------ interval join

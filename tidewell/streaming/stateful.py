@@ -7,6 +7,7 @@ package installed.
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator
 
@@ -45,33 +46,63 @@ def colour_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     yield pd.DataFrame({"colour": out_colour, "delta": pd.Series(out_delta, dtype="int32")})
 
 
-def enrich_purchases(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per user: keep the current profile and the position that set it; each
-    purchase meets the profile current before it in (time, side, partition,
-    offset) order."""
-    (user,) = key
-    if state.exists:
-        deleted, info, ts, side, part, off = state.get
-        profile = None if deleted else info
-        current = (ts, side, part, off)
-    else:
-        profile, current, deleted = None, None, True
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "side", "part", "off"])
-    out = []
-    for r in rows.itertuples(index=False):
-        pos = (int(r.ts), int(r.side), int(r.part), int(r.off))
-        if r.side == 0:
-            if current is None or pos > current:
-                profile = None if r.payload is None or pd.isna(r.payload) else r.payload
-                current = pos
-        else:
-            matched = profile is not None
-            text_ = f"Purchase :{r.payload}" + (f"UserInfo : [{profile}]" if matched else "UserInfo : null")
-            out.append((int(r.part), int(r.off), user, r.payload, matched, profile if matched else None, text_))
-    if current is not None:
-        state.update((profile is None, profile, current[0], current[1], current[2], current[3]))
-    yield pd.DataFrame(out, columns=["log_partition", "log_offset", "user_name", "purchase", "matched",
-                                     "user_info", "enriched"])
+def enrich_purchases(retention_ms: int | None):
+    """State function for the as-of enrichment of one user's purchases.
+
+    State keeps the user's profile versions and the purchases already seen,
+    each with its position ``(time, side, partition, offset)`` (profiles are
+    side 0, so they come first on equal times). Every purchase meets the
+    latest version before it. When a version arrives after purchases it
+    precedes, those purchases are emitted again with a higher revision; a read
+    keeps the highest revision per purchase, so the result does not depend on
+    how the two logs are cut into batches.
+
+    With ``retention_ms``, purchases and versions older than the watermark
+    less that margin are settled and dropped from state (keeping the latest
+    such version), which bounds the state on an endless stream.
+    """
+    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (user,) = key
+        versions, purchases = {}, {}
+        if state.exists:
+            versions = {tuple(v[0]): v[1:] for v in json.loads(state.get[0])}
+            purchases = {tuple(p[0]): p[1:] for p in json.loads(state.get[1])}
+        for b in batches:
+            for r in b.itertuples(index=False):
+                pos = (int(r.ts), int(r.side), int(r.part), int(r.off))
+                payload = None if r.payload is None or (isinstance(r.payload, float) and pd.isna(r.payload)) \
+                    else r.payload
+                if r.side == 0:
+                    versions.setdefault(pos, [payload])
+                else:
+                    purchases.setdefault(pos, [payload, None, -1])
+        ordered = sorted(versions)
+        out = []
+        i, current = 0, None
+        for pos in sorted(purchases):
+            while i < len(ordered) and ordered[i] < pos:
+                current = ordered[i]
+                i += 1
+            payload, matched_pos, revision = purchases[pos]
+            match = list(current) if current is not None else None
+            if revision >= 0 and match == matched_pos:
+                continue
+            info = versions[current][0] if current is not None else None
+            purchases[pos] = [payload, match, revision + 1]
+            text = f"Purchase :{payload}" + (f"UserInfo : [{info}]" if info is not None else "UserInfo : null")
+            out.append((pos[2], pos[3], user, payload, info is not None, info, text, revision + 1))
+        wm = state.getCurrentWatermarkMs() if retention_ms is not None else 0
+        if retention_ms is not None and wm > 0:
+            horizon = wm - retention_ms
+            purchases = {p: v for p, v in purchases.items() if p[0] >= horizon}
+            older = [v for v in ordered if v[0] < horizon]
+            keep = set(ordered[len(older):]) | ({older[-1]} if older else set())
+            versions = {v: versions[v] for v in keep}
+        state.update((json.dumps([[list(k)] + v for k, v in versions.items()]),
+                      json.dumps([[list(k)] + v for k, v in purchases.items()])))
+        yield pd.DataFrame(out, columns=["log_partition", "log_offset", "user_name", "purchase", "matched",
+                                         "user_info", "enriched", "revision"])
+    return fn
 
 
 def sliding_windows(size_ms: int):
