@@ -28,6 +28,7 @@ CASES = [
     (colours.colour_line_parse, colours.COLOUR_LINE_PARSE_SQL),
     (colours.colour_choice_table, colours.COLOUR_CHOICE_TABLE_SQL),
     (colours.favourite_colour_count, colours.FAVOURITE_COLOUR_COUNT_SQL),
+    (colours.colour_count_updates, colours.COLOUR_COUNT_UPDATES_SQL),
     (enrichment.purchase_enrichment, enrichment.PURCHASE_ENRICHMENT_SQL),
     (enrichment.purchase_user_asof_inner, enrichment.PURCHASE_USER_ASOF_INNER_SQL),
     (enrichment.purchase_snapshot_inner, enrichment.PURCHASE_SNAPSHOT_INNER_SQL),

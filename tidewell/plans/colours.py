@@ -118,3 +118,27 @@ FROM (SELECT DISTINCT colour FROM ({COLOUR_LINE_PARSE_SQL}) WHERE valid) e
 LEFT JOIN ({COLOUR_CHOICE_TABLE_SQL}) c ON c.colour = e.colour
 GROUP BY e.colour
 """
+
+
+def colour_count_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The colour-count changelog: one row per -1/+1 change with the colour's
+    user count after it, in line order."""
+    return colour_count_changelog(colour_line_parse(spark, base_dir))
+
+
+COLOUR_COUNT_UPDATES_SQL = f"""
+WITH v AS (
+  SELECT *, lag(colour) OVER (PARTITION BY user_name ORDER BY log_ts, log_partition, log_offset) AS prev
+  FROM ({COLOUR_LINE_PARSE_SQL}) WHERE valid
+),
+c AS (SELECT * FROM v WHERE prev IS NULL OR prev <> colour),
+d AS (
+  SELECT log_ts, log_partition, log_offset, colour, 1 AS delta, 1 AS side FROM c
+  UNION ALL
+  SELECT log_ts, log_partition, log_offset, prev AS colour, -1 AS delta, 0 AS side FROM c WHERE prev IS NOT NULL
+)
+SELECT log_partition, log_offset, colour, delta,
+  sum(delta) OVER (PARTITION BY colour ORDER BY log_ts, log_partition, log_offset, side
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS user_count
+FROM d
+"""
