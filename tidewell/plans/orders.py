@@ -25,6 +25,7 @@ from ..operators.joins import asof_join
 from ..operators.tables import latest_by_key
 from ..operators.windows import on_time, stream_time, tumbling
 from ..sources.logs import load_records
+from ..sources.staging import staged
 
 ORDER_TYPES = ("GENERAL", "RESTAURANT")
 
@@ -164,8 +165,12 @@ def valid_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def timed_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid orders that have an event time, with their window and lateness."""
-    return with_event_time(valid_orders(spark, base_dir)).where(F.col("event_ms").isNotNull())
+    """Valid orders that have an event time, with their window and lateness.
+
+    The decoded orders are staged once, as the running clock reads them in
+    two branches."""
+    decoded = staged(valid_orders(spark, base_dir), "orders")
+    return with_event_time(decoded).where(F.col("event_ms").isNotNull())
 
 
 # ---------------------------------------------------------------- results
