@@ -28,10 +28,10 @@ def _norm(v):
         return v
     if isinstance(v, (int,)):
         return int(v)
-    if hasattr(v, "item"):
-        return _norm(v.item())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if hasattr(v, "item") and callable(v.item):
+        return _norm(v.item())
     if hasattr(v, "tolist"):
         return tuple(_norm(x) for x in v.tolist())
     return v

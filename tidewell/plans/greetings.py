@@ -118,9 +118,11 @@ def cleaned_json(cleaned: DataFrame) -> DataFrame:
 
 
 def message_uppercase(spark: SparkSession, base_dir: str) -> DataFrame:
-    """English feed, every record with a value, null keys kept."""
-    return (classified_greetings(spark, base_dir)
-            .where(F.col("decoded") & F.col("has_value") & (F.col("topic") == F.lit(ENGLISH_TOPIC)))
+    """English feed, every record with a value, null keys kept. The topic is
+    chosen before decoding, so the filter reaches the scan."""
+    english = greeting_records(spark, base_dir).where(F.col("topic") == F.lit(ENGLISH_TOPIC))
+    return (classify_greetings(english)
+            .where(F.col("decoded") & F.col("has_value"))
             .select("log_partition", "log_offset", "rec_key", F.upper(F.col("message")).alias("message"),
                     "time_stamp"))
 

@@ -42,6 +42,7 @@ def run_order_job(spark: SparkSession, base_dir: str, out: str) -> dict[str, Dat
                        lambda: O.classify_orders(load_records(spark, base_dir, "order_log")))
     rejects = _step(spark, out, "order_rejects", lambda: O.order_rejects_of(classified))
     decoded = _step(spark, out, "order_decode", lambda: O.decoded_orders(classified))
+    routed = _step(spark, out, "routed_orders", lambda: O.route_orders(decoded), partition_by=["branch"])
     feeds = _step(spark, out, "revenue_feeds", lambda: O.revenue_feed_json(
         decoded.select("location_id", "final_amount", "order_type")).withColumn(
         "feed", F.when(F.col("order_type") == "GENERAL", F.lit("general_orders"))
@@ -61,7 +62,7 @@ def run_order_job(spark: SparkSession, base_dir: str, out: str) -> dict[str, Dat
                              F.timestamp_millis("window_start_ms").alias("window_start"),
                              F.timestamp_millis("window_end_ms").alias("window_end"),
                              "order_count", "revenue", *O.STORE_FIELDS[1:]))
-    return {"classified": classified, "order_rejects": rejects, "order_decode": decoded,
+    return {"classified": classified, "order_rejects": rejects, "order_decode": decoded, "routed_orders": routed,
             "revenue_feeds": feeds, "order_counts_by_store": counts, "order_revenue_by_store": revenue,
             "timed_orders": timed, "order_window_revenue": window_rev, "order_window_counts": window_counts,
             "window_revenue_with_store": enriched}

@@ -187,19 +187,22 @@ def order_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return order_rejects_of(classified_orders(spark, base_dir))
 
 
-def order_type_routing(spark: SparkSession, base_dir: str) -> DataFrame:
+def route_orders(orders: DataFrame) -> DataFrame:
     """Valid orders re-keyed by location and labelled with their branch; the
     first matching branch wins and there is no default branch."""
     branch = None
     for name, otype in BRANCHES:
         cond = F.col("order_type") == F.lit(otype)
         branch = F.when(cond, F.lit(name)) if branch is None else branch.when(cond, F.lit(name))
-    return (valid_orders(spark, base_dir)
-            .withColumn("branch", branch).where(F.col("branch").isNotNull())
+    return (orders.withColumn("branch", branch).where(F.col("branch").isNotNull())
             .select("log_partition", "log_offset", F.col("location_id").alias("key"), "order_id",
                     "location_id", "final_amount", "order_type", "branch"))
 
 
+def order_type_routing(spark: SparkSession, base_dir: str) -> DataFrame:
+    return route_orders(valid_orders(spark, base_dir))
+
+
 def revenue_feed_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-type revenue feed rows: location and final amount of each order."""
     return valid_orders(spark, base_dir).select(

@@ -66,3 +66,22 @@ def load_records(spark: SparkSession, base_dir: str, table: str, fmt: str = "par
 def with_millis(df: DataFrame, ts_col: str = "log_ts", out: str = "ts_ms") -> DataFrame:
     """Record time as epoch milliseconds (record times are whole milliseconds)."""
     return df.withColumn(out, F.unix_millis(F.col(ts_col)))
+
+
+def from_kafka(df: DataFrame) -> DataFrame:
+    """Map rows of Spark's ``kafka`` source (batch or stream) onto the log
+    schema: partition, offset, record time, key and value as text."""
+    return df.select(
+        F.col("partition").alias("log_partition"), F.col("offset").alias("log_offset"),
+        F.col("timestamp").alias("log_ts"), F.col("key").cast("string").alias("rec_key"),
+        F.col("value").cast("string").alias("payload"))
+
+
+def read_kafka_log(spark: SparkSession, servers: str, topic: str, streaming: bool = False,
+                   starting_offsets: str = "earliest") -> DataFrame:
+    """Read a topic with Spark's ``kafka`` source as a log table. Needs the
+    Kafka connector on the classpath."""
+    reader = spark.readStream if streaming else spark.read
+    raw = (reader.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+           .option("startingOffsets", starting_offsets).load())
+    return from_kafka(raw)
