@@ -1,4 +1,4 @@
-"""Compare a Spark result with the rows of a reference SQL query."""
+"""Compare a Spark result with the rows of an independently written SQL query."""
 
 from __future__ import annotations
 

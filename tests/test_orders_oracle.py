@@ -37,6 +37,6 @@ CASES = [
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, dataset, query, sql):
+def test_matches_checking_sql(spark, dataset, query, sql):
     path = data_dir(dataset)
     assert_same_rows(query(spark, path), duck_for(path), sql)

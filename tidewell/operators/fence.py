@@ -2,7 +2,7 @@
 
 Catalyst pushes a filter below a projection by substituting the projected
 expressions into the predicate. For a decode step (JSON parsing, type checks)
-that means the parse runs again inside the filter, once per reference. Rows
+that means the parse runs again inside the filter, once per use. Rows
 produced by a generator are opaque to that rewrite: a predicate on generated
 columns stays above the generator, so the decode runs exactly once per row
 and every later filter reads its result.

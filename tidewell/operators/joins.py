@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from .running import running
 
-HOUR_MS = 3_600_000
+# Width of the time buckets that split a key's ordered rows across tasks.
+TIME_BUCKET_MS = 600_000
 
 
 def asof_join(events: DataFrame, versions: DataFrame, key: str, value_cols: list[str],
               ts_col: str = "log_ts", tie_cols: tuple[str, ...] = ("log_partition", "log_offset"),
-              deleted: str = "deleted", how: str = "inner", bucket_ms: int = HOUR_MS,
+              deleted: str = "deleted", how: str = "inner", bucket_ms: int = TIME_BUCKET_MS,
               matched_col: str = "matched") -> DataFrame:
     """Attach to each event the latest version of its key at or before it.
 

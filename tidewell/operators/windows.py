@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from .running import running
 
 DEFAULT_OFFSET_BUCKET = 1 << 16
-HOUR_MS = 3_600_000
+# Width of the time buckets that split a key's ordered rows across tasks.
+TIME_BUCKET_MS = 600_000
 
 
 def floor_ms(ms: Column, size_ms: int) -> Column:
@@ -72,14 +73,14 @@ def window_bounds(df: DataFrame) -> DataFrame:
 
 
 def sliding_counts(df: DataFrame, key: str, ts_ms: str, size_ms: int,
-                   bucket_ms: int = HOUR_MS) -> DataFrame:
+                   bucket_ms: int = TIME_BUCKET_MS) -> DataFrame:
     """Record-anchored sliding window counts per key, both ends inclusive.
 
     Each record at ``t`` proposes window ends ``t`` and ``t + size + 1``; a
     window with end ``e`` is ``[e - size, e]`` and counts the records inside.
     Windows with equal bounds are one; empty windows are dropped.
 
-    Counting is a range-frame sum over (key, time bucket). A record also
+    Counting is a range-frame sum over (key, ten-minute bucket). A record also
     lands in the next bucket when it lies within ``size`` of that bucket's
     start, so every candidate end sees all its records in its own bucket and a
     hot key is split by time. Rows only double at most, unlike a 1 ms hop.

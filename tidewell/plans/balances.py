@@ -90,7 +90,7 @@ def account_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     return final_balances(usable_transactions(spark, base_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- checking SQL
 #
 # DuckDB over the raw txn_log table, with plain window functions per account.
 

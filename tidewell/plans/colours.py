@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ..operators.running import running
 from ..sources.logs import load_records
 
-HOUR_MS = 3_600_000
+# Width of the time buckets that split a key's ordered rows across tasks.
+TIME_BUCKET_MS = 600_000
 
 # The colours a user may choose.
 ALLOWED_COLOURS = ("red", "green", "blue")
@@ -66,7 +67,7 @@ def favourite_colour_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts_of(colour_line_parse(spark, base_dir))
 
 
-def colour_count_changelog(parsed: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
+def colour_count_changelog(parsed: DataFrame, bucket_ms: int = TIME_BUCKET_MS) -> DataFrame:
     """The running colour counts as a changelog.
 
     For every valid line that changes a user's colour: -1 for the old colour
@@ -90,7 +91,7 @@ def colour_count_changelog(parsed: DataFrame, bucket_ms: int = HOUR_MS) -> DataF
                       F.col("user_count").cast("long").alias("user_count"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- checking SQL
 #
 # DuckDB over the raw colour_lines table. Java lower-cases a dotted capital I
 # to 'i' plus a combining dot, which the replace reproduces.

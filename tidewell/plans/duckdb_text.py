@@ -1,4 +1,4 @@
-"""Helpers shared by the reference SQL written for DuckDB.
+"""Helpers shared by the checking SQL written for DuckDB.
 
 DuckDB upper-cases one character to one character; Java's full Unicode rules
 expand some characters. These are the expansions that occur in text data

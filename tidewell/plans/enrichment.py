@@ -84,7 +84,7 @@ def purchase_snapshot_left(spark: SparkSession, base_dir: str) -> DataFrame:
     return _snapshot_join(spark, base_dir, "left")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- checking SQL
 #
 # DuckDB over the raw purchase_log and user_log tables: an ASOF JOIN for the
 # as-of form and a ranked snapshot for the lookup form.

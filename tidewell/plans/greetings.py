@@ -17,7 +17,7 @@ from ..functions import time as T
 from ..functions.text import code_points
 from ..operators.fence import fence
 from ..sources.logs import load_records
-from .reference_sql import upper_full
+from .duckdb_text import upper_full
 
 ENGLISH_TOPIC = "greetings"
 
@@ -136,7 +136,7 @@ def message_characters(spark: SparkSession, base_dir: str) -> DataFrame:
         "key_upper", F.upper(F.col("__c")).alias("ch"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- checking SQL
 #
 # DuckDB over the raw greeting_log table.
 

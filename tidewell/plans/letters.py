@@ -47,7 +47,7 @@ def abbreviation_description_interval_join(spark: SparkSession, base_dir: str) -
                      load_records(spark, base_dir, "description_log"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- checking SQL
 #
 # DuckDB over the raw abbreviation_log and description_log tables: ranked
 # tables and a full outer join with a band condition.

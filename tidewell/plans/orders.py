@@ -465,7 +465,7 @@ def intake_tap_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         "label", F.col("records").cast("long").alias("records"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- checking SQL
 #
 # The same results written independently as DuckDB SQL over the raw log
 # tables (views named order_log and store_log): window functions over whole

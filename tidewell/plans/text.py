@@ -14,7 +14,8 @@ from ..functions.text import word_tokens
 from ..operators.running import running
 from ..sources.logs import load_records
 
-HOUR_MS = 3_600_000
+# Width of the time buckets that split a key's ordered rows across tasks.
+TIME_BUCKET_MS = 600_000
 
 
 def tokens_of(records: DataFrame) -> DataFrame:
@@ -36,9 +37,9 @@ def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts_of(text_tokens(spark, base_dir))
 
 
-def running_counts(tokens: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
+def running_counts(tokens: DataFrame, bucket_ms: int = TIME_BUCKET_MS) -> DataFrame:
     """Each occurrence with the count of its word so far, in (time, partition,
-    offset, position) order; bucketed by hour so a frequent word spreads."""
+    offset, position) order; bucketed by time so a frequent word spreads."""
     df = tokens.withColumn("__b", F.floor(F.unix_millis("log_ts") / F.lit(bucket_ms)))
     ran = running(df, ["word"], ["log_ts", "log_partition", "log_offset", "position"], "__b",
                   {"running_count": ("count", F.lit(1))})
@@ -50,7 +51,7 @@ def word_count_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return running_counts(text_tokens(spark, base_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- checking SQL
 #
 # DuckDB over the raw text_lines table. Java lower-cases a dotted capital I
 # to 'i' plus a combining dot, which the replace reproduces.

@@ -16,7 +16,7 @@ from ..operators.aggregates import distinct_set, ordered_concat
 from ..operators.tables import latest_by_key
 from ..operators.windows import hopping, on_time, sliding_counts, stream_time, tumbling
 from ..sources.logs import load_records
-from .reference_sql import upper_full
+from .duckdb_text import upper_full
 
 SECOND_MS = 1_000
 TUMBLE_MS = 5 * SECOND_MS
@@ -131,7 +131,7 @@ def word_sliding_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _with_bounds(sliding_counts(kept, "rec_key", "ts_ms", SLIDE_MS))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- checking SQL
 #
 # DuckDB over the raw word_log table: window functions over whole log
 # partitions and a range self-join for the sliding windows.
