@@ -22,6 +22,7 @@ from ..functions import json as J
 from ..functions import time as T
 from ..operators.fence import fence
 from ..operators.joins import asof_join
+from ..operators.routing import branch_first_match, encode_json
 from ..operators.tables import latest_by_key
 from ..operators.windows import on_time, stream_time, tumbling
 from ..sources.logs import load_records
@@ -190,12 +191,8 @@ def order_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def route_orders(orders: DataFrame) -> DataFrame:
     """Valid orders re-keyed by location and labelled with their branch; the
     first matching branch wins and there is no default branch."""
-    branch = None
-    for name, otype in BRANCHES:
-        cond = F.col("order_type") == F.lit(otype)
-        branch = F.when(cond, F.lit(name)) if branch is None else branch.when(cond, F.lit(name))
-    return (orders.withColumn("branch", branch).where(F.col("branch").isNotNull())
-            .select("log_partition", "log_offset", F.col("location_id").alias("key"), "order_id",
+    routed = branch_first_match(orders, [(name, F.col("order_type") == F.lit(otype)) for name, otype in BRANCHES])
+    return (routed.select("log_partition", "log_offset", F.col("location_id").alias("key"), "order_id",
                     "location_id", "final_amount", "order_type", "branch"))
 
 
@@ -211,9 +208,8 @@ def revenue_feed_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_feed_json(feed: DataFrame) -> DataFrame:
     """Encode revenue feed rows as keyed JSON records."""
-    return feed.select(F.col("location_id").alias("key"), "order_type", F.to_json(
-        F.struct(F.col("location_id").alias("locationId"), F.col("final_amount").alias("finalAmount")),
-        {"ignoreNullFields": "false"}).alias("value"))
+    return encode_json(feed, {"locationId": "location_id", "finalAmount": "final_amount"},
+                       key="location_id", keep=["order_type"])
 
 
 def order_normalize_json(spark: SparkSession, base_dir: str) -> DataFrame:
