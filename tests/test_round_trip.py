@@ -21,7 +21,7 @@ def test_normalized_json_decodes_to_the_same_orders(spark):
     cols = ["log_partition", "log_offset", "order_id", "location_id", "final_amount", "order_type", "n_items",
             "ordered_local"]
     assert_same_rows_df(redecoded.select(*cols), O.order_decode(spark, path).select(*cols))
-    items = O.valid_orders(spark, path).select("log_partition", "log_offset", "line_items")
+    items = O.valid_orders(spark, path, O.IDENTITY + ["line_items"])
     re_items = redecoded.select("log_partition", "log_offset", "line_items")
     assert_same_rows_df(re_items, items)
     assert normal.where(F.col("json").contains("orderLineItemList") | F.col("json").contains("localDateTime")

@@ -25,7 +25,7 @@ from ..operators.joins import asof_join
 from ..operators.routing import branch_first_match, encode_json
 from ..operators.tables import latest_by_key
 from ..operators.windows import on_time, stream_time, tumbling
-from ..sources.logs import load_records
+from ..sources.logs import load_records, read_log
 from ..sources.staging import staged
 
 ORDER_TYPES = ("GENERAL", "RESTAURANT")
@@ -156,13 +156,39 @@ def with_event_time(orders: DataFrame, utc_offset_hours: float = ORDER_UTC_OFFSE
 
 
 # ---------------------------------------------------------------- loading
+#
+# Landing copies of a record are identical rows, so their decoded values are
+# identical too. The order log, the largest table, is therefore decoded where
+# it is read, and copies are removed afterwards on the few decoded columns a
+# result needs: the shuffle that removes them carries those columns instead
+# of the raw JSON.
+
+IDENTITY = ["log_partition", "log_offset"]
+
+# Columns of a decoded order, without the line items.
+ORDER_COLUMNS = IDENTITY + ["log_ts", "rec_key", "order_id", "location_id", "final_amount", "order_type",
+                            "n_items", "ordered_local"]
+
+
+def classified_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed order row, copies included, decoded and classified."""
+    return classify_orders(read_log(spark, base_dir, "order_log"))
+
+
+def once(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per record of the given columns (which include the record
+    position)."""
+    return df.select(*columns).distinct()
+
 
 def classified_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every record once, decoded and classified."""
     return classify_orders(load_records(spark, base_dir, "order_log"))
 
 
-def valid_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return decoded_orders(classified_orders(spark, base_dir))
+def valid_orders(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Valid orders, one row per record, with the requested columns."""
+    return once(decoded_orders(classified_rows(spark, base_dir)), columns or ORDER_COLUMNS)
 
 
 def timed_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -178,14 +204,15 @@ def timed_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed orders, one row per valid record."""
-    return valid_orders(spark, base_dir).select(
+    return valid_orders(spark, base_dir, [
         "log_partition", "log_offset", "rec_key", "order_id", "location_id", "final_amount",
-        "order_type", "n_items", "ordered_local")
+        "order_type", "n_items", "ordered_local"])
 
 
 def order_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine of records that are not valid orders, with a reason."""
-    return order_rejects_of(classified_orders(spark, base_dir))
+    rejects = order_rejects_of(classified_rows(spark, base_dir))
+    return once(rejects, rejects.columns)
 
 
 def route_orders(orders: DataFrame) -> DataFrame:
@@ -197,13 +224,13 @@ def route_orders(orders: DataFrame) -> DataFrame:
 
 
 def order_type_routing(spark: SparkSession, base_dir: str) -> DataFrame:
-    return route_orders(valid_orders(spark, base_dir))
+    return route_orders(valid_orders(spark, base_dir, IDENTITY + [
+        "order_id", "location_id", "final_amount", "order_type"]))
 
 
 def revenue_feed_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-type revenue feed rows: location and final amount of each order."""
-    return valid_orders(spark, base_dir).select(
-        "log_partition", "log_offset", "location_id", "final_amount", "order_type")
+    return valid_orders(spark, base_dir, IDENTITY + ["location_id", "final_amount", "order_type"])
 
 
 def revenue_feed_json(feed: DataFrame) -> DataFrame:
@@ -214,7 +241,7 @@ def revenue_feed_json(feed: DataFrame) -> DataFrame:
 
 def order_normalize_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid order as canonical JSON: standard names, ISO local time."""
-    orders = valid_orders(spark, base_dir)
+    orders = valid_orders(spark, base_dir, ORDER_COLUMNS + ["line_items"])
     body = F.struct(
         F.col("order_id").alias("orderId"), F.col("location_id").alias("locationId"),
         F.col("final_amount").alias("finalAmount"), F.col("order_type").alias("orderType"),
@@ -251,12 +278,13 @@ def revenue_by_store(orders: DataFrame) -> DataFrame:
 def order_counts_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """All-time count of valid orders per store and type; late and undated
     orders count too."""
-    return counts_by_store(valid_orders(spark, base_dir))
+    return counts_by_store(valid_orders(spark, base_dir, IDENTITY + ["location_id", "order_type"]))
 
 
 def order_revenue_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """All-time count and exact revenue per store and type."""
-    return revenue_by_store(valid_orders(spark, base_dir))
+    return revenue_by_store(valid_orders(spark, base_dir, IDENTITY + ["location_id", "order_type",
+                                                                       "final_amount"]))
 
 
 def window_revenue(timed: DataFrame) -> DataFrame:
@@ -444,8 +472,8 @@ TAP_LABELS = ("all", "rejected", "valid", "general_orders", "restaurant_orders",
 
 def intake_tap_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records per intake stage label, every label present (0 when empty)."""
-    classified = classified_orders(spark, base_dir)
-    timed = with_event_time(decoded_orders(classified))
+    classified = once(classified_rows(spark, base_dir), IDENTITY + ["reason", "order_type"])
+    timed = with_event_time(staged(valid_orders(spark, base_dir), "orders"))
     intake = classified.agg(
         F.count(F.lit(1)).alias("all"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
