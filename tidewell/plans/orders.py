@@ -25,7 +25,7 @@ from ..operators.joins import asof_join
 from ..operators.routing import branch_first_match, encode_json
 from ..operators.tables import latest_by_key
 from ..operators.windows import on_time, stream_time, tumbling
-from ..sources.logs import load_records, read_log
+from ..sources.logs import load_records, read_log, spread
 from ..sources.staging import staged
 
 ORDER_TYPES = ("GENERAL", "RESTAURANT")
@@ -172,7 +172,7 @@ ORDER_COLUMNS = IDENTITY + ["log_ts", "rec_key", "order_id", "location_id", "fin
 
 def classified_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every landed order row, copies included, decoded and classified."""
-    return classify_orders(read_log(spark, base_dir, "order_log"))
+    return classify_orders(spread(read_log(spark, base_dir, "order_log")))
 
 
 def once(df: DataFrame, columns: list[str]) -> DataFrame:
