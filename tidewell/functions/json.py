@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
+# The characters JSON allows around a value: space, tab, line feed, carriage return.
+JSON_WHITESPACE = " \t\n\r"
+
 
 def parse(text: Column) -> Column:
     """Variant of the text, or null when it is not one JSON value."""
@@ -26,7 +29,8 @@ def object_variant(text: Column, parsed: Column | None = None) -> Column:
     the text was already parsed, so it is parsed once.
     """
     v = F.try_parse_json(text) if parsed is None else parsed
-    return F.when(text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"), v)
+    bare = F.trim(text, F.lit(JSON_WHITESPACE))
+    return F.when(bare.startswith("{") & bare.endswith("}"), v)
 
 
 def field(v: Column, name: str) -> Column:
