@@ -18,7 +18,6 @@ ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
 # ISO instant in UTC: date, time with seconds, 0 to 9 fraction digits, then Z.
 ISO_INSTANT_Z_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def floor_div(x: Column, d: int) -> Column:
@@ -26,9 +25,20 @@ def floor_div(x: Column, d: int) -> Column:
     return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast("long")
 
 
+_EPOCH_DATE = "DATE'1970-01-01'"
+_DAY_US = 86_400_000_000
+
+
 def ntz_to_micros(ntz: Column) -> Column:
-    """Wall-clock microseconds since 1970-01-01T00:00 of a ``timestamp_ntz``."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), ntz)
+    """Wall-clock microseconds since 1970-01-01T00:00 of a ``timestamp_ntz``.
+
+    Built from the date and the time fields only: Spark's timestamp
+    arithmetic on local date-times consults the session time zone and moves
+    times that fall in its daylight-saving gap."""
+    days = F.datediff(ntz.cast("date"), F.expr(_EPOCH_DATE)).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ntz)
+    return (days * F.lit(_DAY_US) + F.hour(ntz).cast("long") * F.lit(3_600_000_000)
+            + F.minute(ntz).cast("long") * F.lit(60_000_000) + (seconds * 1_000_000).cast("long"))
 
 
 def local_to_instant(ntz: Column, utc_offset_hours: float = -7.0) -> Column:
@@ -38,19 +48,48 @@ def local_to_instant(ntz: Column, utc_offset_hours: float = -7.0) -> Column:
     return F.timestamp_millis(floor_div(micros, 1000))
 
 
+def micros_to_ntz(micros: Column) -> Column:
+    """The ``timestamp_ntz`` that many microseconds after 1970-01-01T00:00,
+    assembled from its fields (see ``ntz_to_micros``)."""
+    day = F.date_add(F.expr(_EPOCH_DATE), floor_div(micros, _DAY_US).cast("int"))
+    in_day = F.pmod(micros, F.lit(_DAY_US))
+    seconds = (F.pmod(in_day, F.lit(60_000_000)).cast("decimal(16,0)") / 1_000_000).cast("decimal(16,6)")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                (in_day / F.lit(3_600_000_000)).cast("int"),
+                                F.pmod((in_day / F.lit(60_000_000)).cast("long"), F.lit(60)).cast("int"),
+                                seconds)
+
+
 def instant_to_utc_ntz(ts: Column) -> Column:
     """The UTC wall-clock reading of an instant, as ``timestamp_ntz``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))
+    return micros_to_ntz(F.unix_micros(ts))
 
 
 def truncate_to_millis(ts: Column) -> Column:
     return F.timestamp_millis(floor_div(F.unix_micros(ts), 1000))
 
 
+# The same form with the fields captured: year, month, day, hour, minute,
+# seconds and fraction.
+_ISO_LOCAL_FIELDS = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?$"
+
+
 def parse_iso_local(text: Column) -> Column:
     """``timestamp_ntz`` from ISO local text; null unless the text is that form
-    and names a real date-time. Fractions past microseconds are cut."""
-    return F.when(text.rlike(ISO_LOCAL_PATTERN), text.try_cast("timestamp_ntz"))
+    and names a real date-time. Fractions past microseconds are cut.
+
+    The fields are assembled with ``make_timestamp_ntz``: a cast from text
+    would consult the session time zone and move local times that fall in
+    its daylight-saving gap."""
+    def field(i: int) -> Column:
+        return F.regexp_extract(text, _ISO_LOCAL_FIELDS, i)
+
+    sec = F.when(field(6) == F.lit(""), F.lit(0)).otherwise(field(6).cast("int"))
+    micros = F.rpad(F.substring(field(7), 1, 6), 6, "0").cast("int")
+    seconds = (sec.cast("decimal(16,6)") + micros.cast("decimal(16,6)") / 1_000_000).cast("decimal(16,6)")
+    made = F.try_make_timestamp_ntz(field(1).cast("int"), field(2).cast("int"), field(3).cast("int"),
+                                    field(4).cast("int"), field(5).cast("int"), seconds)
+    return F.when(text.rlike(ISO_LOCAL_PATTERN) & (sec < 60), made)
 
 
 def parse_local_parts(parts: Column) -> Column:
@@ -77,19 +116,32 @@ def parse_local_parts(parts: Column) -> Column:
 
 def parse_iso_instant_z(text: Column) -> Column:
     """Instant from ISO text in UTC ending in ``Z``; null for any other form."""
-    body = F.regexp_replace(text, "Z$", "").try_cast("timestamp_ntz")
+    body = parse_iso_local(F.regexp_replace(text, "Z$", ""))
     return F.when(text.rlike(ISO_INSTANT_Z_PATTERN), F.timestamp_micros(ntz_to_micros(body)))
 
 
+def _pad(c: Column, n: int) -> Column:
+    return F.lpad(c.cast("string"), n, "0")
+
+
+def _seconds_text(ntz: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss`` of a local date-time, from its fields (text
+    formatting of local date-times consults the session time zone)."""
+    return F.concat(_pad(F.year(ntz), 4), F.lit("-"), _pad(F.month(ntz), 2), F.lit("-"),
+                    _pad(F.dayofmonth(ntz), 2), F.lit("T"), _pad(F.hour(ntz), 2), F.lit(":"),
+                    _pad(F.minute(ntz), 2), F.lit(":"), _pad(F.second(ntz), 2))
+
+
 def instant_text_millis(ts: Column) -> Column:
     """ISO text of an instant in UTC ending in Z, with three fraction digits
     when the milliseconds are not zero and none otherwise."""
     ms = F.pmod(F.unix_millis(ts), F.lit(1000))
-    base = F.date_format(instant_to_utc_ntz(ts), "yyyy-MM-dd'T'HH:mm:ss")
+    base = _seconds_text(instant_to_utc_ntz(ts))
     return F.when(ms == 0, F.concat(base, F.lit("Z"))).otherwise(
         F.concat(base, F.lit("."), F.lpad(ms.cast("string"), 3, "0"), F.lit("Z")))
 
 
 def iso_local_text(ntz: Column) -> Column:
     """ISO local text of a ``timestamp_ntz`` with microseconds."""
-    return F.date_format(ntz, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    micros = F.pmod(ntz_to_micros(ntz), F.lit(1_000_000))
+    return F.when(ntz.isNotNull(), F.concat(_seconds_text(ntz), F.lit("."), _pad(micros, 6)))

@@ -17,7 +17,6 @@ from ..operators.fence import fence
 from ..operators.running import running
 from ..sources.logs import load_records
 
-EPOCH = "1970-01-01 00:00:00"
 DEFAULT_OFFSET_BUCKET = 1 << 16
 
 
@@ -44,7 +43,7 @@ def usable_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _not_before_epoch(ts):
-    return F.greatest(ts, F.to_timestamp(F.lit(EPOCH)))
+    return F.greatest(ts, F.timestamp_millis(F.lit(0)))
 
 
 def txn_fields(spark: SparkSession, base_dir: str) -> DataFrame:
