@@ -69,27 +69,10 @@ def truncate_to_millis(ts: Column) -> Column:
     return F.timestamp_millis(floor_div(F.unix_micros(ts), 1000))
 
 
-# The same form with the fields captured: year, month, day, hour, minute,
-# seconds and fraction.
-_ISO_LOCAL_FIELDS = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?$"
-
-
 def parse_iso_local(text: Column) -> Column:
     """``timestamp_ntz`` from ISO local text; null unless the text is that form
-    and names a real date-time. Fractions past microseconds are cut.
-
-    The fields are assembled with ``make_timestamp_ntz``: a cast from text
-    would consult the session time zone and move local times that fall in
-    its daylight-saving gap."""
-    def field(i: int) -> Column:
-        return F.regexp_extract(text, _ISO_LOCAL_FIELDS, i)
-
-    sec = F.when(field(6) == F.lit(""), F.lit(0)).otherwise(field(6).cast("int"))
-    micros = F.rpad(F.substring(field(7), 1, 6), 6, "0").cast("int")
-    seconds = (sec.cast("decimal(16,6)") + micros.cast("decimal(16,6)") / 1_000_000).cast("decimal(16,6)")
-    made = F.try_make_timestamp_ntz(field(1).cast("int"), field(2).cast("int"), field(3).cast("int"),
-                                    field(4).cast("int"), field(5).cast("int"), seconds)
-    return F.when(text.rlike(ISO_LOCAL_PATTERN) & (sec < 60), made)
+    and names a real date-time. Fractions past microseconds are cut."""
+    return F.when(text.rlike(ISO_LOCAL_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def parse_local_parts(parts: Column) -> Column:
@@ -132,11 +115,21 @@ def _seconds_text(ntz: Column) -> Column:
                     _pad(F.minute(ntz), 2), F.lit(":"), _pad(F.second(ntz), 2))
 
 
+def _utc_seconds_text(ms: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss`` in UTC of epoch milliseconds, by arithmetic."""
+    day = F.date_add(F.expr(_EPOCH_DATE), floor_div(ms, 86_400_000).cast("int"))
+    in_day = F.pmod(ms, F.lit(86_400_000))
+    return F.concat(_pad(F.year(day), 4), F.lit("-"), _pad(F.month(day), 2), F.lit("-"),
+                    _pad(F.dayofmonth(day), 2), F.lit("T"), _pad((in_day / 3_600_000).cast("int"), 2),
+                    F.lit(":"), _pad(F.pmod((in_day / 60_000).cast("long"), F.lit(60)), 2), F.lit(":"),
+                    _pad(F.pmod((in_day / 1000).cast("long"), F.lit(60)), 2))
+
+
 def instant_text_millis(ts: Column) -> Column:
     """ISO text of an instant in UTC ending in Z, with three fraction digits
     when the milliseconds are not zero and none otherwise."""
     ms = F.pmod(F.unix_millis(ts), F.lit(1000))
-    base = _seconds_text(instant_to_utc_ntz(ts))
+    base = _utc_seconds_text(F.unix_millis(ts))
     return F.when(ms == 0, F.concat(base, F.lit("Z"))).otherwise(
         F.concat(base, F.lit("."), F.lpad(ms.cast("string"), 3, "0"), F.lit("Z")))
 
