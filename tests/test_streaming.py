@@ -122,3 +122,4 @@ def test_purchase_enrichment_stream_cut_by_offset(spark):
     # of time order across the two logs.
     dst, out = run_with_restart(spark, ["user_log", "purchase_log"], jobs.start_purchase_enrichment)
     assert_same_rows_df(jobs.read_enrichment(spark, out), enrichment.purchase_enrichment(spark, dst))
+

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from ..functions import time as T
+from ..functions.text import utf16_length
 from ..plans import balances, colours, greetings, orders, text, words
 from ..operators.tables import latest_by_key
 from ..session import new_run_folder
@@ -34,6 +36,10 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _records(spark: SparkSession, base_dir: str, table: str, max_files: int | None) -> DataFrame:
+    """The log as a stream, each record once. Every record position stays in
+    the de-duplication state, which is exact whenever a copy arrives; a
+    record-time watermark would bound it but drop records that arrive behind
+    other partitions."""
     stream = read_log_stream(spark, base_dir, table, max_files_per_trigger=max_files)
     return stream.dropDuplicates(identity_columns(table))
 
@@ -87,7 +93,6 @@ def start_order_window_counts(spark: SparkSession, base_dir: str, out: str, chec
     the watermark (no delay) passes its end. Orders without a time of their
     own take their record time."""
     valid = orders.decoded_orders(orders.classify_orders(_records(spark, base_dir, "order_log", max_files)))
-    from ..functions import time as T
     timed = valid.withColumn("event_ts", F.coalesce(
         T.local_to_instant(F.col("ordered_local"), orders.ORDER_UTC_OFFSET_HOURS), F.col("log_ts")))
     counts = (timed.withWatermark("event_ts", "0 seconds")
@@ -231,7 +236,6 @@ def start_current_words(spark: SparkSession, base_dir: str, out: str, checkpoint
                         max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """The filtered, upper-cased word table: a delete or a word that fails the
     length filter removes the key."""
-    from ..functions.text import utf16_length
     rows = (read_log_stream(spark, base_dir, "word_log", max_files_per_trigger=max_files)
             .where(F.col("rec_key").isNotNull())
             .select("rec_key", "log_offset",
