@@ -110,22 +110,21 @@ def _tile_links(similarity: int):
         sizes = np.array([len(s) for s in sets])
         tile = table.column("tile").to_numpy()
         top, out = np.arange(len(reps)), []
-        for i in np.argsort(-sizes, kind="stable"):
-            while True:
-                near = (top != top[i]) & (100 * np.minimum(sizes, sizes[i]) >= similarity * np.maximum(sizes, sizes[i]))
-                near &= ((tile != tile[i]) | (tile.min() == tile.max()))
-                near = np.flatnonzero(near)
-                matches = (sigs[near] == sigs[i]).sum(axis=1)
-                order = np.argsort(-matches, kind="stable")
-                near = near[order][matches[order] >= MATCHES]
-                for j in near:
-                    both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    if 100 * both >= similarity * (sizes[i] + sizes[j] - both):
-                        out.append((reps[i], reps[j]))
-                        top[top == top[j]] = top[i]
-                        break
-                else:
-                    break
+        by_size = np.argsort(-sizes, kind="stable")
+        for rank, i in enumerate(by_size):
+            later = by_size[rank + 1:]  # each pair is looked at once
+            later = later[(100 * sizes[later] >= similarity * sizes[i]) & (top[later] != top[i])]
+            if tile.min() != tile.max():
+                later = later[tile[later] != tile[i]]
+            matches = (sigs[later] == sigs[i]).sum(axis=1)
+            order = np.argsort(-matches, kind="stable")
+            for j in later[order][matches[order] >= MATCHES]:
+                if top[j] == top[i]:
+                    continue
+                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * both >= similarity * (sizes[i] + sizes[j] - both):
+                    out.append((reps[i], reps[j]))
+                    top[top == top[j]] = top[i]
         a, b = zip(*out) if out else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
     return links
