@@ -59,15 +59,15 @@ def order(oid, loc, amount, otype, when="2026-03-02T08:55:27"):
 
 
 def test_order_counts_and_revenue(spark, folder):
-    payloads = [order(10001, "store_0001", 8.00, "GENERAL"), order(50001, "store_0002", 14.00, "RESTAURANT"),
-                order(10002, "store_0005", 20.00, "GENERAL"), order(50001, "store_0002", 24.00, "RESTAURANT"),
-                order(7, "store_0001", 1.005, "GENERAL"), order(8, "store_0001", 1, "general"),
+    payloads = [order(31, "north", 3.25, "RESTAURANT"), order(32, "north", 4.5, "RESTAURANT"),
+                order(33, "north", 0.75, "GENERAL"), order(31, "north", 3.25, "RESTAURANT"),
+                order(34, "quay", 120, "GENERAL"), order(7, "quay", 1.005, "GENERAL"), order(8, "quay", 1, "general"),
                 '{"orderId": 9', "", None]
     write_log(spark, folder, "order_log", keyed([(None, p) for p in payloads]))
     rev = {(r["location_id"], r["order_type"]): (r["order_count"], r["revenue"])
            for r in orders.order_revenue_by_store(spark, folder).collect()}
-    assert rev == {("store_0001", "GENERAL"): (1, Decimal("8.00")), ("store_0005", "GENERAL"): (1, Decimal("20.00")),
-                   ("store_0002", "RESTAURANT"): (2, Decimal("38.00"))}
+    assert rev == {("north", "RESTAURANT"): (3, Decimal("11.00")), ("north", "GENERAL"): (1, Decimal("0.75")),
+                   ("quay", "GENERAL"): (1, Decimal("120.00"))}
     reasons = sorted(r["reason"] for r in orders.order_rejects(spark, folder).collect())
     assert reasons == ["empty_payload", "invalid_field", "invalid_field", "malformed_json", "null_payload"]
 
@@ -106,17 +106,35 @@ def test_late_orders_are_dropped_per_partition_clock(spark, folder):
 
 
 def test_keyed_word_aggregates(spark, folder):
-    rows = [("A", "Apple"), ("B", "Bus"), ("A", "Alligator"), ("C", "Cat"), ("B", "Baby"), ("A", "Ambulance"),
-            ("D", "Dog"), ("D", "Dog"), ("D", "Do"), ("E", "Egg"), ("E", None)]
+    rows = [("r", "River"), ("m", "Moss"), ("r", None), ("r", "Reed"), ("m", "Moss"), ("m", "mist"), ("t", "Tern"),
+            ("q", "Quartz"), ("q", None)]
     write_log(spark, folder, "word_log", keyed(rows))
     reduced = {r["rec_key"]: r["reduced"] for r in words.word_reduce_concat(spark, folder).collect()}
-    assert reduced == {"A": "APPLE-ALLIGATOR-AMBULANCE", "B": "BUS-BABY", "C": "Cat", "D": "DOG-DOG-DO", "E": "Egg"}
+    assert reduced == {"r": "RIVER-REED", "m": "MOSS-MOSS-MIST", "t": "Tern", "q": "Quartz"}
     counts = {r["rec_key"]: r["record_count"] for r in words.word_key_counts(spark, folder).collect()}
-    assert counts == {"A": 3, "B": 2, "C": 1, "D": 3, "E": 1}
+    assert counts == {"r": 2, "m": 3, "t": 1, "q": 1}
     sets = {r["rec_key"]: (r["word_count"], r["record_count"]) for r in words.word_distinct_sets(spark, folder).collect()}
-    assert sets["D"] == (2, 3)
+    assert sets["m"] == (2, 3)
     current = {r["rec_key"]: r["word"] for r in words.current_words(spark, folder).collect()}
-    assert current == {"A": "AMBULANCE", "B": "BABY", "C": "CAT"}
+    assert current == {"r": "REED", "m": "MIST", "t": "TERN"}
+
+
+def test_only_one_whole_object_decodes(spark, folder):
+    good = order(1, "quay", 2.5, "GENERAL")
+    bad = [good + good, good + " oops }", good + ",{}", f"[{good}]", good + ',"~end~"',
+           good.replace('"finalAmount": 2.5', '"finalAmount": 19.990000000000002'),
+           good.replace('"finalAmount": 2.5', '"finalAmount": 10.000000001'), order(1, "quay", 2, "GENERAL", "2026-03-02T08:55:27\n")]
+    write_log(spark, folder, "order_log", keyed([(None, p) for p in [f" \n{good}\t", *bad]]))
+    assert [r["log_offset"] for r in orders.order_decode(spark, folder).collect()] == [0]
+    assert orders.order_rejects(spark, folder).count() == len(bad)
+
+
+def test_item_amounts_and_late_years_are_exact(spark, folder):
+    payload = order(1, "quay", 2, "GENERAL", "9998-12-30T08:55:27.123456").replace('"amount": 2', '"amount": 0.123456789012')
+    write_log(spark, folder, "order_log", keyed([(None, payload)]))
+    assert '"amount":0.123456789012' in orders.order_normalize_json(spark, folder).first()["json"]
+    millis = orders.order_event_time(spark, folder).selectExpr("unix_millis(event_ts) % 1000 as ms").first()["ms"]
+    assert millis == 123
 
 
 def test_utf16_length_filter(spark, folder):

@@ -56,12 +56,12 @@ def run_with_restart(spark, tables, start, order=OFFSET_ORDER):
     ckpt = tempfile.mkdtemp(prefix="tidewell-stream-ckpt-")
     for t in tables:
         split_copy(spark, src, dst, t, order, first=2)
-    queries = start(spark, dst, out, ckpt, max_files=1)
+    queries = start(spark, f"file:{dst}", out, ckpt, max_files=1)
     for q in (queries if isinstance(queries, list) else [queries]):
         sinks.run_to_end(q)
     for t in tables:
         add_rest(spark, src, dst, t, order, 2)
-    queries = start(spark, dst, out, ckpt, max_files=1)
+    queries = start(spark, f"file:{dst}", out, ckpt, max_files=1)
     for q in (queries if isinstance(queries, list) else [queries]):
         sinks.run_to_end(q)
     return dst, out
@@ -123,3 +123,17 @@ def test_purchase_enrichment_stream_cut_by_offset(spark):
     dst, out = run_with_restart(spark, ["user_log", "purchase_log"], jobs.start_purchase_enrichment)
     assert_same_rows_df(jobs.read_enrichment(spark, out), enrichment.purchase_enrichment(spark, dst))
 
+
+
+def test_order_job_resumes_on_a_storage_uri(spark, monkeypatch):
+    from tidewell.plans import order_job
+    out = f"file:{tempfile.mkdtemp(prefix='tidewell-orders-')}"
+    first = order_job.run_order_job(spark, data_dir("sf0.001"), out)
+
+    def repeated(*_):
+        raise AssertionError("a finished step was built again")
+
+    for step in ("classify_orders", "decoded_orders", "counts_by_store", "window_revenue", "enrich_windows"):
+        monkeypatch.setattr(orders, step, repeated)
+    again = order_job.run_order_job(spark, data_dir("sf0.001"), out)
+    assert {k: v.count() for k, v in again.items()} == {k: v.count() for k, v in first.items()}

@@ -12,25 +12,22 @@ from pyspark.sql import functions as F
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
-# The characters JSON allows around a value: space, tab, line feed, carriage return.
-JSON_WHITESPACE = " \t\n\r"
-
 
 def parse(text: Column) -> Column:
     """Variant of the text, or null when it is not one JSON value."""
     return F.try_parse_json(text)
 
 
-def object_variant(text: Column, parsed: Column | None = None) -> Column:
+def object_variant(text: Column) -> Column:
     """The parsed variant when the text is exactly one JSON object, else null.
 
-    A parse that starts with ``{`` can only be an object; the closing brace
-    check also rejects trailing text after the object. Pass ``parsed`` when
-    the text was already parsed, so it is parsed once.
+    The text is parsed as the first element of an array that a marker ends.
+    Anything after the object then breaks the array or moves the marker.
     """
-    v = F.try_parse_json(text) if parsed is None else parsed
-    bare = F.trim(text, F.lit(JSON_WHITESPACE))
-    return F.when(bare.startswith("{") & bare.endswith("}"), v)
+    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end~"]')))
+    first = F.variant_get(v, "$[0]", "variant")
+    alone = (F.try_variant_get(v, "$[1]", "string") == "~end~") & F.variant_get(v, "$[2]", "variant").isNull()
+    return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
 def field(v: Column, name: str) -> Column:

@@ -13,16 +13,16 @@ from . import json as J
 
 # ISO local date-time: date, 'T', hours and minutes, optional seconds with an
 # optional fraction of 1 to 9 digits.
-ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
+ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?\z"
 
 # ISO instant in UTC: date, time with seconds, 0 to 9 fraction digits, then Z.
-ISO_INSTANT_Z_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
+ISO_INSTANT_Z_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
 
 
 
 def floor_div(x: Column, d: int) -> Column:
     """Floor division of an integral column, exact for negative values."""
-    return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast("long")
+    return F.call_function("div", x - F.pmod(x, F.lit(d)), F.lit(d)).cast("long")
 
 
 _EPOCH_DATE = "DATE'1970-01-01'"

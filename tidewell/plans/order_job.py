@@ -16,19 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_folder
+from ..sources.files import exists
 from ..sources.logs import load_records
 from . import orders as O
 
 
-def _done(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
+def _done(spark: SparkSession, path: str) -> bool:
+    return exists(spark, os.path.join(path, "_SUCCESS"))
 
 
 def _step(spark: SparkSession, out: str, name: str, build: Callable[[], DataFrame],
           partition_by: list[str] | None = None) -> DataFrame:
     """Write a step's table unless an earlier attempt finished it; read it back."""
     path = os.path.join(out, name)
-    if not _done(path):
+    if not _done(spark, path):
         writer = build().write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -25,7 +25,7 @@ from ..operators.joins import asof_join
 from ..operators.routing import branch_first_match, encode_json
 from ..operators.tables import latest_by_key
 from ..operators.windows import on_time, stream_time, tumbling
-from ..sources.logs import load_records, read_log, spread
+from ..sources.logs import load_records, read_log
 from ..sources.staging import staged
 
 ORDER_TYPES = ("GENERAL", "RESTAURANT")
@@ -44,7 +44,7 @@ ORDER_UTC_OFFSET_HOURS = -7.0
 
 WINDOW_MS = 15_000
 
-ITEM_SCHEMA = "array<struct<item:string,count:int,amount:decimal(38,10)>>"
+ITEM_SCHEMA = "array<struct<item:string,count:int,amount:decimal(38,18)>>"
 
 
 def order_type_param(name: str) -> str:
@@ -60,8 +60,7 @@ def _present(v: Column) -> Column:
 
 
 def _two_decimals(amount: Column) -> Column:
-    scaled = amount * F.lit(100)
-    return scaled == F.floor(scaled)
+    return amount == F.round(amount, 2)
 
 
 def classify_orders(records: DataFrame) -> DataFrame:
@@ -77,14 +76,14 @@ def classify_orders(records: DataFrame) -> DataFrame:
     date_main, date_alias = J.field(pv, "orderedDateTime"), J.field(pv, "localDateTime")
     date_v = F.when(_present(date_main), date_main).otherwise(date_alias)
     df = df.withColumns({"__items": J.as_array(items_v), "__date": date_v,
-                         "__amount": F.try_variant_get(amount, "$", "decimal(38,10)")})
+                         "__amount": F.try_variant_get(amount, "$", "decimal(38,22)")})
 
     items = F.col("__items")
     # An element that is not an object has none of the fields, so the field
     # checks also reject it.
     items_ok = items.isNotNull() & J.is_array(items_v) & F.forall(items, lambda x: (
         J.is_string(J.field(x, "item")) & J.is_int32(J.field(x, "count"))
-        & J.is_number(J.field(x, "amount")) & F.try_variant_get(x, "$.amount", "decimal(38,10)").isNotNull()))
+        & J.is_number(J.field(x, "amount")) & F.try_variant_get(x, "$.amount", "decimal(38,18)").isNotNull()))
 
     date = F.col("__date")
     date_is_string = J.is_string(date)
@@ -108,7 +107,7 @@ def classify_orders(records: DataFrame) -> DataFrame:
     decoded_items = F.transform(items, lambda x: F.struct(
         J.as_string(J.field(x, "item")).alias("item"),
         J.as_long(J.field(x, "count")).cast("int").alias("count"),
-        F.try_variant_get(x, "$.amount", "decimal(38,10)").alias("amount")))
+        F.try_variant_get(x, "$.amount", "decimal(38,18)").alias("amount")))
     return fence(df.select(
         "log_partition", "log_offset", "log_ts", "rec_key", "payload", "reason",
         F.when(valid, J.as_long(order_id).cast("int")).alias("order_id"),
@@ -172,7 +171,7 @@ ORDER_COLUMNS = IDENTITY + ["log_ts", "rec_key", "order_id", "location_id", "fin
 
 def classified_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every landed order row, copies included, decoded and classified."""
-    return classify_orders(spread(read_log(spark, base_dir, "order_log")))
+    return classify_orders(read_log(spark, base_dir, "order_log"))
 
 
 def once(df: DataFrame, columns: list[str]) -> DataFrame:

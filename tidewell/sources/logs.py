@@ -86,13 +86,3 @@ def read_kafka_log(spark: SparkSession, servers: str, topic: str, streaming: boo
            .option("startingOffsets", starting_offsets).load())
     return from_kafka(raw)
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy per-row step at least the cluster's default
-    parallelism. A large input already has many file splits and is left as
-    it is; a small one (a few files or row groups) is spread round-robin, a
-    shuffle that is cheap exactly when it is taken."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df

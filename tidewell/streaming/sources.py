@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..sources.files import is_folder
 from ..sources.logs import log_schema
 
 
@@ -21,6 +22,6 @@ def read_log_stream(spark: SparkSession, base_dir: str, table: str, fmt: str = "
     reader = spark.readStream.schema(log_schema(table)).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.load(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).load(base_dir)
