@@ -53,26 +53,25 @@ def _word_ids(model: bytes) -> Memo:
     pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
     merges = {(ended(a), ended(b)): i for i, (a, b) in enumerate(pairs)}
     machine = Transducer(ids, lambda a, b: merges.get((a, b)))
-    special = [t["content"] for t in spec["added_tokens"]]
+    special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)").search
     pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in printable]
     symbol = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(hidden)}
-    latin = regex.compile(r"[\x21-\x7e¡-İĲ-ž]*").fullmatch
+    latin = regex.compile(r"[\x00-\x7e¡-įĲ-ž]*").fullmatch
 
-    def piece_ids(piece: str) -> list[int]:
+    def piece_ids(piece: str) -> bytes:
         text = piece.encode().decode("latin-1").translate(symbol)
-        return [ids[t] for t in machine.split(text[:-1] + chr(0x1000 + ord(text[-1])))]
+        return b"".join([packed[t] for t in machine.split(text[:-1] + chr(0x1000 + ord(text[-1])))])
 
-    known = Memo(piece_ids)
+    packed = {t: i.to_bytes(4, "little") for t, i in ids.items()}
+    known = Memo(piece_ids).__getitem__
 
     def encode(word: bytes) -> bytes:
         word = word.decode()
-        if not latin(word) or "İ" in word or any(s in word for s in special):
-            found = library.encode(word, add_special_tokens=False).ids
-        else:
-            found = [i for piece in pieces(word.lower()) for i in known[piece]]
-        return np.array(found, "<u4").tobytes()
+        if special(word) or not (word.isascii() or latin(word)):
+            return np.array(library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join(map(known, pieces(word.lower())))
 
     return Memo(encode)
 
