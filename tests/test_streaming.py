@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from oracle import assert_same_rows_df
-from tidewell.plans import colours, enrichment, greetings, orders, text, words, balances
+from tidewell.plans import colours, enrichment, greetings, letters, orders, text, words, balances
 from tidewell.sources.logs import log_schema
 from tidewell.streaming import jobs, sinks
 
@@ -137,3 +137,38 @@ def test_order_job_resumes_on_a_storage_uri(spark, monkeypatch):
         monkeypatch.setattr(orders, step, repeated)
     again = order_job.run_order_job(spark, data_dir("sf0.001"), out)
     assert {k: v.count() for k, v in again.items()} == {k: v.count() for k, v in first.items()}
+
+
+def test_lagging_partitions_lose_nothing(spark):
+    # One log partition is read after another, one file per batch.
+    src, dst = data_dir("sf0.01"), tempfile.mkdtemp(prefix="tidewell-stream-in-")
+    for t in ["order_log", "word_log", "abbreviation_log", "description_log"]:
+        rows = spark.read.schema(log_schema(t)).parquet(os.path.join(src, f"{t}.parquet"))
+        for r in rows.select("log_partition").distinct().orderBy("log_partition").collect():
+            (rows.where(F.col("log_partition") == r.log_partition).coalesce(1)
+             .write.mode("append").parquet(os.path.join(dst, f"{t}.parquet")))
+
+    def run(start, read):
+        out, ckpt = tempfile.mkdtemp(prefix="tidewell-stream-out-"), tempfile.mkdtemp(prefix="tidewell-stream-ckpt-")
+        sinks.run_to_end(start(spark, f"file:{dst}", out, ckpt, max_files=1))
+        return read(spark, out)
+
+    def passed(timed, ts):
+        return timed.groupBy("log_partition").agg(F.max(ts).alias("ms")).agg(F.min("ms")).first()[0]
+
+    timed = orders.timed_orders(spark, dst)
+    expected = orders.order_window_revenue(spark, dst).drop("revenue").where(
+        F.unix_millis("window_end") <= passed(timed, "event_ms"))
+    assert expected.count() > 0
+    assert_same_rows_df(run(jobs.start_order_window_counts, jobs.read_order_window_counts), expected)
+
+    end = passed(words.timed_words(spark, dst), "ts_ms") - words.SLIDE_MS
+    expected = words.word_sliding_counts(spark, dst).where(F.unix_millis("window_end") < end)
+    assert expected.count() > 0
+    assert_same_rows_df(run(jobs.start_sliding_counts, jobs.read_sliding_counts), expected)
+
+    got = run(jobs.start_interval_join, jobs.read_interval_join)
+    expected = letters.abbreviation_description_interval_join(spark, dst)
+    pairs = "a_offset is not null and d_offset is not null"
+    assert_same_rows_df(got.where(pairs), expected.where(pairs))
+    assert got.exceptAll(expected).isEmpty() and got.count() > 0.9 * expected.count()

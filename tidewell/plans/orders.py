@@ -131,18 +131,21 @@ def order_rejects_of(classified: DataFrame) -> DataFrame:
 
 
 def with_event_time(orders: DataFrame, utc_offset_hours: float = ORDER_UTC_OFFSET_HOURS,
-                    window_ms: int = WINDOW_MS) -> DataFrame:
+                    window_ms: int = WINDOW_MS, clock_ms: str | None = None) -> DataFrame:
     """Add event time, fallback flag, stream time, window and lateness.
 
     The event time is the local order time read at a fixed UTC offset, cut to
     milliseconds; without one, the largest event time so far in the record's
     log partition. The stream time is that largest event time before the
     record; a record is late when its window had ended by then. Rows keep a
-    null ``event_ts`` when there is no time at all.
+    null ``event_ts`` when there is no time at all. ``clock_ms`` names a column
+    with the partition's largest event time before these rows.
     """
     direct = F.unix_millis(T.local_to_instant(F.col("ordered_local"), utc_offset_hours))
     df = orders.withColumn("__direct_ms", direct)
     df = stream_time(df, ["log_partition"], "log_offset", "__direct_ms", out="stream_time_ms")
+    if clock_ms:
+        df = df.withColumn("stream_time_ms", F.greatest("stream_time_ms", clock_ms))
     df = df.withColumn("event_ms", F.coalesce(F.col("__direct_ms"), F.col("stream_time_ms")))
     df = tumbling(df, "event_ms", window_ms)
     return df.select(

@@ -22,11 +22,13 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions import time as T
 from ..functions.text import utf16_length
-from ..plans import balances, colours, greetings, orders, text, words
+from ..plans import balances, colours, greetings, letters, orders, text, words
+from ..operators.joins import interval_join
 from ..operators.tables import latest_by_key
+from ..operators.windows import sliding_counts, window_bounds
 from ..session import new_run_folder
 from ..sources.logs import identity_columns
-from . import sinks, stateful
+from . import clocks, sinks, stateful
 from .sources import read_log_stream
 
 
@@ -44,6 +46,12 @@ def _records(spark: SparkSession, base_dir: str, table: str, max_files: int | No
     return stream.dropDuplicates(identity_columns(table))
 
 
+def _awaited(spark: SparkSession, base_dir: str, table: str, partitions: list[int] | None) -> set[tuple[str, int]]:
+    if partitions is None:
+        return clocks.partitions_of(spark, base_dir, table)
+    return {(table, p) for p in partitions}
+
+
 # ------------------------------------------------------------ order counts
 
 COUNT_SCHEMA = "location_id string, order_type string, order_count bigint"
@@ -87,31 +95,44 @@ def order_count_state_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ window counts
 
+WINDOW_COUNT_SCHEMA = ("location_id string, order_type string, window_start timestamp, window_end timestamp, "
+                       "order_count bigint")
+OPEN_COUNT_SCHEMA = "location_id string, order_type string, window_start_ms bigint, window_end_ms bigint, order_count bigint"
+
+
+def _close_order_windows(timed: DataFrame, held: DataFrame, before: int, now: int) -> tuple[DataFrame, DataFrame]:
+    keys = ["location_id", "order_type", "window_start_ms", "window_end_ms"]
+    fresh = timed.where(F.col("event_ms").isNotNull() & ~F.col("late") & (F.col("window_end_ms") > before))
+    counts = (fresh.groupBy(*keys).agg(F.count(F.lit(1)).alias("order_count")).unionByName(held)
+              .groupBy(*keys).agg(F.sum("order_count").alias("order_count")))
+    closed = window_bounds(counts.where(F.col("window_end_ms") <= now))
+    return (closed.select("location_id", "order_type", "window_start", "window_end", "order_count"),
+            counts.where(F.col("window_end_ms") > now))
+
+
 def start_order_window_counts(spark: SparkSession, base_dir: str, out: str, checkpoint: str,
-                              max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+                              max_files: int | None = None, available_now: bool = True,
+                              partitions: list[int] | None = None) -> StreamingQuery:
     """15 s window counts per store and type, each window emitted once when
-    the watermark (no delay) passes its end. Orders without a time of their
-    own take their record time."""
+    all log partitions have passed its end. Late orders and orders without a
+    time of their own are treated as in ``orders.with_event_time``.
+    ``partitions`` names the log's partitions, by default those landed now."""
     valid = orders.decoded_orders(orders.classify_orders(_records(spark, base_dir, "order_log", max_files)))
-    timed = valid.withColumn("event_ts", F.coalesce(
-        T.local_to_instant(F.col("ordered_local"), orders.ORDER_UTC_OFFSET_HOURS), F.col("log_ts")))
-    counts = (timed.withWatermark("event_ts", "0 seconds")
-              .groupBy(F.window("event_ts", "15 seconds"), "location_id", "order_type")
-              .agg(F.count(F.lit(1)).alias("order_count"))
-              .select("location_id", "order_type", F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "order_count"))
-    w = (counts.writeStream.outputMode("append").format("parquet")
-         .option("checkpointLocation", checkpoint).option("path", out))
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+    rows = valid.select("log_partition", "log_offset", "location_id", "order_type", "ordered_local",
+                        F.lit("order_log").alias("log"))
+    return clocks.start_closing(rows, _awaited(spark, base_dir, "order_log", partitions),
+                                lambda new: orders.with_event_time(new, clock_ms="clock_ms"), "event_ms",
+                                _close_order_windows, OPEN_COUNT_SCHEMA, out, checkpoint, available_now)
+
+
+def read_order_window_counts(spark: SparkSession, out: str) -> DataFrame:
+    return sinks.read_changelog(spark, out, WINDOW_COUNT_SCHEMA).drop("batch_id")
 
 
 def order_window_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ckpt = _paths(spark, "order_window_counts")
     sinks.run_to_end(start_order_window_counts(spark, base_dir, out, ckpt))
-    return spark.read.schema("location_id string, order_type string, window_start timestamp, "
-                             "window_end timestamp, order_count bigint").parquet(out)
+    return read_order_window_counts(spark, out)
 
 
 # ------------------------------------------------------------ balances
@@ -371,60 +392,98 @@ INTERVAL_SCHEMA = ("rec_key string, a_partition int, a_offset bigint, abbreviati
                    "d_partition int, d_offset bigint, description string")
 
 
+OPEN_SIDE_SCHEMA = ("log string, rec_key string, log_partition int, log_offset bigint, payload string, "
+                    "ts_ms bigint, fresh boolean")
+
+
+def _close_bands(lateness_ms: int):
+    """Pairs are emitted with the batch that brings their second record,
+    unmatched records once no partner can come on time."""
+    def close(timed: DataFrame, held: DataFrame, before: int, now: int) -> tuple[DataFrame, DataFrame]:
+        band, settled, settles = letters.BAND_MS, before - lateness_ms, now - lateness_ms
+        in_time = F.col("stream_time_ms").isNull() | (F.col("ts_ms") >= F.col("stream_time_ms") - lateness_ms)
+        fresh = timed.where(in_time & (F.col("ts_ms") >= settled)).withColumn("fresh", F.lit(True))
+        rows = held.unionByName(fresh.select(*held.columns))
+
+        def side(table: str, prefix: str, value: str) -> DataFrame:
+            return rows.where(F.col("log") == table).select(
+                "rec_key", F.col("log_partition").alias(f"{prefix}_partition"), F.col("log_offset").alias(f"{prefix}_offset"),
+                F.col("payload").alias(value), F.col("ts_ms").alias(f"{prefix}_ts_ms"), F.col("fresh").alias(f"{prefix}_fresh"))
+        joined = interval_join(side("abbreviation_log", "a", "abbreviation"), side("description_log", "d", "description"),
+                               "rec_key", band, left_ts="a_ts_ms", right_ts="d_ts_ms",
+                               left_id=["a_partition", "a_offset"], right_id=["d_partition", "d_offset"])
+        paired = F.col("a_offset").isNotNull() & F.col("d_offset").isNotNull()
+        last = F.coalesce("a_ts_ms", "d_ts_ms") + band
+        emitted = F.when(paired, F.col("a_fresh") | F.col("d_fresh")).otherwise((last >= settled) & (last < settles))
+        result = joined.where(emitted).select("rec_key", "a_partition", "a_offset", "abbreviation",
+                                              "d_partition", "d_offset", "description")
+        return result, rows.where(F.col("ts_ms") >= settles - 2 * band).withColumn("fresh", F.lit(False))
+    return close
+
+
 def start_interval_join(spark: SparkSession, base_dir: str, out: str, checkpoint: str,
                         lateness: str = "30 seconds", max_files: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
-    """Full outer join within 5 s as a stream-stream join; unmatched rows are
-    emitted once the watermark passes their band."""
-    def side(table: str, prefix: str, value: str) -> DataFrame:
+                        available_now: bool = True, partitions: list[int] | None = None) -> StreamingQuery:
+    """Full outer join of two logs within 5 s. A record is dropped only when it
+    is more than ``lateness`` behind its own log partition; unmatched rows are
+    emitted once all partitions of both logs have passed their band.
+    ``partitions`` names the partitions of each log, by default those landed
+    now."""
+    def side(table: str) -> DataFrame:
         rows = _records(spark, base_dir, table, max_files)
         return (rows.where(F.col("rec_key").isNotNull() & F.col("payload").isNotNull())
-                .select(F.col("rec_key").alias(f"{prefix}_key"), F.col("log_partition").alias(f"{prefix}_partition"),
-                        F.col("log_offset").alias(f"{prefix}_offset"), F.col("payload").alias(value),
-                        F.col("log_ts").alias(f"{prefix}_ts"))
-                .withWatermark(f"{prefix}_ts", lateness))
-    a = side("abbreviation_log", "a", "abbreviation")
-    d = side("description_log", "d", "description")
-    cond = ((F.col("a_key") == F.col("d_key"))
-            & (F.col("d_ts") >= F.col("a_ts") - F.expr("INTERVAL 5 SECONDS"))
-            & (F.col("d_ts") <= F.col("a_ts") + F.expr("INTERVAL 5 SECONDS")))
-    joined = a.join(d, cond, "full_outer").select(
-        F.coalesce("a_key", "d_key").alias("rec_key"), "a_partition", "a_offset", "abbreviation",
-        "d_partition", "d_offset", "description")
-    w = (joined.writeStream.outputMode("append").format("parquet")
-         .option("checkpointLocation", checkpoint).option("path", out))
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+                .select(F.lit(table).alias("log"), "rec_key", "log_partition", "log_offset", "payload",
+                        F.unix_millis("log_ts").alias("ts_ms")))
+    tables = ["abbreviation_log", "description_log"]
+    awaited = set().union(*(_awaited(spark, base_dir, t, partitions) for t in tables))
+    return clocks.start_closing(side(tables[0]).unionByName(side(tables[1])), awaited,
+                                lambda new: clocks.with_stream_time(new, "ts_ms"), "ts_ms",
+                                _close_bands(_interval_ms(spark, lateness)), OPEN_SIDE_SCHEMA, out, checkpoint, available_now)
+
+
+def read_interval_join(spark: SparkSession, out: str) -> DataFrame:
+    return sinks.read_changelog(spark, out, INTERVAL_SCHEMA).drop("batch_id")
 
 
 def interval_join_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ckpt = _paths(spark, "interval_join")
     sinks.run_to_end(start_interval_join(spark, base_dir, out, ckpt))
-    return spark.read.schema(INTERVAL_SCHEMA).parquet(out)
+    return read_interval_join(spark, out)
 
 
 # ------------------------------------------------------------ sliding windows
 
 SLIDING_SCHEMA = "rec_key string, window_start timestamp, window_end timestamp, record_count bigint"
-SLIDING_STATE_SCHEMA = "times array<bigint>, emitted_upto bigint"
+
+
+def _close_sliding(size_ms: int):
+    """Records up to ``size_ms`` behind their partition count, so a window is
+    final when all partitions are that far past its end."""
+    def close(timed: DataFrame, held: DataFrame, before: int, now: int) -> tuple[DataFrame, DataFrame]:
+        settled, settles = before - size_ms, now - size_ms
+        in_time = F.col("stream_time_ms").isNull() | (F.col("ts_ms") >= F.col("stream_time_ms") - size_ms)
+        rows = held.unionByName(timed.where(in_time & (F.col("ts_ms") >= settled)).select("rec_key", "ts_ms"))
+        end = F.col("window_end_ms")
+        closed = sliding_counts(rows, "rec_key", "ts_ms", size_ms).where((end >= settled) & (end < settles))
+        return (window_bounds(closed).select("rec_key", "window_start", "window_end", "record_count"),
+                rows.where(F.col("ts_ms") >= settles - size_ms - 1))
+    return close
 
 
 def start_sliding_counts(spark: SparkSession, base_dir: str, out: str, checkpoint: str,
                          size_ms: int = words.SLIDE_MS, max_files: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
-    rows = (_records(spark, base_dir, "word_log", max_files)
-            .where(F.col("rec_key").isNotNull() & F.col("payload").isNotNull())
-            .select("rec_key", "log_ts", F.unix_millis("log_ts").alias("ts_ms"))
-            .withWatermark("log_ts", f"{size_ms} milliseconds"))
-    counts = rows.groupBy("rec_key").applyInPandasWithState(
-        stateful.sliding_windows(size_ms), SLIDING_SCHEMA, SLIDING_STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    w = (counts.writeStream.outputMode("append").format("parquet")
-         .option("checkpointLocation", checkpoint).option("path", out))
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+                         available_now: bool = True, partitions: list[int] | None = None) -> StreamingQuery:
+    """Record-anchored sliding counts, each window emitted once.
+    ``partitions`` names the log's partitions, by default those landed now."""
+    rows = words.keyed_words(_records(spark, base_dir, "word_log", max_files)).select(
+        F.lit("word_log").alias("log"), "log_partition", "log_offset", "rec_key", F.unix_millis("log_ts").alias("ts_ms"))
+    return clocks.start_closing(rows, _awaited(spark, base_dir, "word_log", partitions),
+                                lambda new: clocks.with_stream_time(new, "ts_ms"), "ts_ms",
+                                _close_sliding(size_ms), "rec_key string, ts_ms bigint", out, checkpoint, available_now)
+
+
+def read_sliding_counts(spark: SparkSession, out: str) -> DataFrame:
+    return sinks.read_changelog(spark, out, SLIDING_SCHEMA).drop("batch_id")
 
 
 def word_sliding_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -432,5 +491,4 @@ def word_sliding_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     the input ends are not emitted)."""
     out, ckpt = _paths(spark, "sliding_counts")
     sinks.run_to_end(start_sliding_counts(spark, base_dir, out, ckpt))
-    return spark.read.schema(SLIDING_SCHEMA).parquet(out)
-
+    return read_sliding_counts(spark, out)

@@ -103,41 +103,3 @@ def enrich_purchases(retention_ms: int | None):
         yield pd.DataFrame(out, columns=["log_partition", "log_offset", "user_name", "purchase", "matched",
                                          "user_info", "enriched", "revision"])
     return fn
-
-
-def sliding_windows(size_ms: int):
-    """State function for record-anchored sliding counts of one key.
-
-    State keeps the record times that a window still open may need, and the
-    end of the last window emitted. A window ``[e - size, e]`` is final once
-    the watermark (the largest record time less ``size``, below which records
-    are dropped) has passed ``e``; it is emitted then, once.
-    """
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (rec_key,) = key
-        times, emitted = ([], None)
-        if state.exists:
-            times, emitted = list(state.get[0] or []), state.get[1]
-        wm = state.getCurrentWatermarkMs()
-        for b in batches:
-            times.extend(int(t) for t in b["ts_ms"] if wm <= 0 or t >= wm)
-        times.sort()
-        ends = sorted(set(times) | {t + size_ms + 1 for t in times})
-        rows = []
-        for e in ends:
-            if (emitted is not None and e <= emitted) or (wm > 0 and e >= wm) or wm <= 0:
-                continue
-            n = sum(1 for t in times if e - size_ms <= t <= e)
-            if n > 0:
-                rows.append((rec_key, pd.Timestamp(e - size_ms, unit="ms"), pd.Timestamp(e, unit="ms"), n))
-                emitted = e
-        if wm > 0:
-            times = [t for t in times if t >= wm - 2 * size_ms - 1]
-        if times or emitted is not None:
-            state.update((times, emitted))
-            if times:
-                state.setTimeoutTimestamp(max(times) + 2 * size_ms + 2)
-        else:
-            state.remove()
-        yield pd.DataFrame(rows, columns=["rec_key", "window_start", "window_end", "record_count"])
-    return fn
