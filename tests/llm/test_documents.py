@@ -110,6 +110,20 @@ def test_near_duplicates_match_all_pairs(spark, odd_docs, odd_rows, similarity):
         (rows[i][0], len(sets[i]), rows[top[i]][0]) for i in range(len(rows)) if rows[i][0] is not None)
 
 
+def test_similar_texts_with_few_equal_minima_are_linked(spark, odd_docs):
+    # Two changed words in a hundred: similarity 0.81, and by bad luck fewer equal minima than most such pairs.
+    def pair(i):
+        words = [f"w{i}x{k}" for k in range(100)]
+        return " ".join(words), " ".join("new" if k in (30, 60) else w for k, w in enumerate(words))
+
+    agree = lambda a, b: (neardup.signature(neardup.shingles(a.encode())) == neardup.signature(neardup.shingles(b.encode()))).sum()
+    a, b = next(p for p in map(pair, range(100_000)) if 37 <= agree(*p) < 42)
+    rows = [(1, a, None, None, None, None), (2, b, None, None, None, None)]
+    got = neardup.near_duplicates(spark.createDataFrame(rows, odd_docs.schema), 80).collect()
+    assert [r.component_id for r in got] == [1, 1]
+    assert (neardup.matches_needed(85), neardup.matches_needed(80)) == (42, 37)
+
+
 def test_mix_comes_near_its_targets(spark, odd_docs, no_docs):
     rows = [(i, invented(i, 5 + i % 40), None, ["a", "b", None][i % 3], None, None) for i in range(900)]
     docs = spark.createDataFrame(rows, odd_docs.schema)

@@ -2,16 +2,16 @@
 
 Each distinct set of word shingles has a signature of ``COORDINATES`` minima.
 A set is posted under every coordinate-value pair it shares with another set.
-Sets as similar as asked agree in at least ``MATCHES`` coordinates, so a set
-may skip its ``MATCHES - 1`` most frequent postings: two such sets still meet
-in the rest. This leaves frequent passages out, and what meets forms small
-groups. Inside a group, collisions are counted from the signatures, and pairs
+Sets as similar as asked agree in at least ``n`` coordinates, so a set may
+skip its ``n - 1`` most frequent postings: two such sets still meet in the
+rest. This leaves frequent passages out, and what meets forms small groups. Inside a group, collisions are counted from the signatures, and pairs
 above the match threshold are confirmed on the full shingle sets. A pair that
 is connected already is skipped, so no group's pairs are ever written out.
 A large group is cut into tiles, and each pair of tiles is a task of its own.
 
-Two sets of similarity 0.85 miss the match threshold with a probability of
-about 2 in 100,000, more similar ones far more rarely.
+The threshold ``n`` follows from the similarity asked for: two sets exactly as
+similar miss it with a probability of at most ``MISSED``, more similar ones far
+more rarely.
 
 Defined cases: documents of fewer words than a shingle have their whole word
 sequence as one shingle; null, empty and blank texts have no shingles and are
@@ -21,6 +21,7 @@ rows that repeat an id are documents of their own with the same id.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +37,7 @@ from .text import table
 
 SHINGLE = 5
 COORDINATES = 64
-MATCHES = 42
+MISSED = 3e-5
 TILE = 512
 
 _RNG = np.random.default_rng(20)
@@ -44,6 +45,17 @@ FACTORS = _RNG.integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 STEPS = _RNG.integers(1, 2**63, SHINGLE, dtype=np.uint64) | np.uint64(1)
 
 
+def matches_needed(similarity: int) -> int:
+    """The most coordinates, at least one, in which two sets of this similarity
+    (per cent) agree but for a probability of ``MISSED``."""
+    p, below = similarity / 100, 0.0
+    for n in range(COORDINATES):
+        below += math.comb(COORDINATES, n) * p**n * (1 - p) ** (COORDINATES - n)
+        if below > MISSED:
+            return max(n, 1)
+    return COORDINATES
+
+
 def _mix(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return h ^ (h >> np.uint64(32))
@@ -85,7 +97,7 @@ def _set_rows(keep: tuple[str, ...]):
     return rows
 
 
-def _candidate_groups(sets: DataFrame) -> DataFrame:
+def _candidate_groups(sets: DataFrame, matches: int) -> DataFrame:
     """``rep, component`` of the sets that share enough rare postings.
     ``sets`` has one row (rep, signature) per distinct set."""
     value = lambda k: F.conv(F.hex(F.substring("signature", 4 * k + 1, 4)), 16, 10).cast("long")
@@ -93,8 +105,8 @@ def _candidate_groups(sets: DataFrame) -> DataFrame:
     posted = posted.select("rep", (F.col("pos") * (1 << 32) + F.col("col")).alias("posting"))
     shared = posted.groupBy("posting").agg(F.count("*").alias("n")).where("n > 1")
     ranked = F.sort_array(F.collect_list(F.struct("n", "posting")))
-    rare = (posted.join(shared, "posting").groupBy("rep").agg(ranked.alias("p")).where(F.size("p") >= MATCHES)
-            .select("rep", F.explode(F.slice("p", 1, F.size("p") - (MATCHES - 1))).alias("p"))
+    rare = (posted.join(shared, "posting").groupBy("rep").agg(ranked.alias("p")).where(F.size("p") >= matches)
+            .select("rep", F.explode(F.slice("p", 1, F.size("p") - (matches - 1))).alias("p"))
             .select("rep", F.col("p.posting").alias("posting")))
     rare = staged(rare, "postings")
     first = rare.groupBy("posting").agg(F.min("rep").alias("first"))
@@ -103,6 +115,8 @@ def _candidate_groups(sets: DataFrame) -> DataFrame:
 
 def _tile_links(similarity: int):
     """Links within a tile, or between two, that connect all that is similar."""
+    needed = matches_needed(similarity)
+
     def links(table: pa.Table) -> pa.Table:
         reps = table.column("rep").to_numpy()
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("found")]
@@ -118,7 +132,7 @@ def _tile_links(similarity: int):
                 later = later[tile[later] != tile[i]]
             matches = (sigs[later] == sigs[i]).sum(axis=1)
             order = np.argsort(-matches, kind="stable")
-            for j in later[order][matches[order] >= MATCHES]:
+            for j in later[order][matches[order] >= needed]:
                 if top[j] == top[i]:
                     continue
                 both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
@@ -139,7 +153,8 @@ def near_duplicates(docs: DataFrame, similarity: int = 80, text: str = "text", k
     sets = staged(rows.where("set_key is not null").groupBy("set_key")
                   .agg(F.min(key).alias("least"), F.first("signature").alias("signature"))
                   .withColumn("rep", F.monotonically_increasing_id()), "sets")
-    groups = staged(_candidate_groups(sets).join(sets.select(F.col("rep").alias("node"), "set_key", "least"), "node"), "groups")
+    near = _candidate_groups(sets, matches_needed(similarity))
+    groups = staged(near.join(sets.select(F.col("rep").alias("node"), "set_key", "least"), "node"), "groups")
     tiles = groups.groupBy("component").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
     members = groups.join(tiles, "component").select(
         F.col("least").alias(key), "set_key", F.col("node").alias("rep"), "component", "tiles",
