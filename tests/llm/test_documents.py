@@ -180,10 +180,35 @@ def test_language_model_scores(odd_docs, odd_rows, no_docs):
 
 
 def test_word_probabilities_sum_to_at_most_one():
-    model = scoring.untrained()
-    model.counts += np.random.default_rng(0).random(model.counts.shape, np.float32)
-    one_byte = [bytes([b]) for b in range(256) if b not in b" \t\n\x0b\x0c\r"]
-    assert (10 ** model.log10(one_byte)).sum() < 1
+    one_byte = [bytes([b]) + b" \n" for b in range(256) if b not in b" \t\n\x0b\x0c\r"]
+    data, sizes = np.frombuffer(b"".join(one_byte), np.uint8), np.full(len(one_byte), 3)
+    keys, where = np.unique(scoring.contexts(data, sizes), return_inverse=True)
+    counts = scoring.path_counts(keys, np.random.default_rng(0).integers(0, 9, len(keys))).T.astype(np.float32)
+    p = scoring.untrained().log10(counts, where.reshape(scoring.ORDERS, -1), data).reshape(-1, 3).sum(axis=1)
+    assert (10 ** p).sum() < 1
+
+
+def test_context_counts_are_exact(spark):
+    texts = [invented(i, 3000) for i in range(40)]
+    rows = spark.createDataFrame([(i, t.encode(), i % 4 > 0) for i, t in enumerate(texts)], "_row long, _text binary, _learn boolean")
+    chunks = scoring.chunks_of(rows).persist()
+    found = {c: sorted(g) for c, g in _grouped(scoring.context_counts(chunks).collect()).items()}
+    keys = {c.chunk: scoring._spelled(c.asDict()) for c in chunks.collect()}
+    seen = Counter()
+    for k, _, _, learn in keys.values():
+        seen.update(k[:, learn].ravel().tolist())
+    for chunk, (k, _, _, _) in keys.items():
+        counts = np.concatenate([scoring._unpack(packed, n)[8] for _, n, packed in found[chunk]])
+        assert counts.tolist() == [seen[x] for x in np.unique(k).tolist()]
+    many = scoring.path_counts(np.array([256, 257], np.uint64), np.array([2**40 + 1, 1]))
+    assert many[8].tolist() == [2**40 + 1, 1] and many[7].tolist() == [1, 2**40 + 1]
+
+
+def _grouped(rows):
+    groups = defaultdict(list)
+    for r in rows:
+        groups[r.chunk].append((r.part, r.n, bytes(r.counts)))
+    return groups
 
 
 def test_folds_follow_crc32(spark):
