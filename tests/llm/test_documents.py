@@ -197,6 +197,7 @@ def test_context_counts_are_exact(spark):
     seen = Counter()
     for k, _, _, learn in keys.values():
         seen.update(k[:, learn].ravel().tolist())
+    assert len(seen) > 100_000
     for chunk, (k, _, _, _) in keys.items():
         counts = np.concatenate([scoring._unpack(packed, n)[8] for _, n, packed in found[chunk]])
         assert counts.tolist() == [seen[x] for x in np.unique(k).tolist()]
@@ -211,6 +212,19 @@ def _grouped(rows):
     return groups
 
 
+def test_word_order_counts(spark, odd_docs):
+    # Made-up sentences in which each word has one successor, and the same words shuffled.
+    words = list(dict.fromkeys(invented(1, 400).split()))[:100]
+    run = lambda i: [words[(i + k) % 100] for k in range(60)]
+    rows = [(i, " ".join(run(i * 7)), None, None, None, None) for i in range(200)]
+    mixed = [str(w) for w in np.random.default_rng(0).permutation(run(3))]
+    rows += [(1000, " ".join(run(3)), None, None, None, None), (1001, " ".join(mixed), None, None, None, None)]
+    got = scoring.score(spark.createDataFrame(rows, odd_docs.schema), F.col("doc_id") < 1000).where("doc_id >= 1000")
+    found = {r.doc_id: r for r in got.collect()}
+    assert found[1000].base_score == pytest.approx(found[1001].base_score)
+    assert found[1000].score > found[1001].score / 2
+
+
 def test_folds_follow_crc32(spark):
     row = spark.range(5).select("id", language.held_out(F.col("id")).alias("h")).collect()
     assert [r.h for r in row] == [zlib.crc32(str(r.id).encode()) % 3 == 1 for r in row]
