@@ -31,11 +31,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates, once."""
-    found = neardup.near_duplicates(docs, similarity=80)
-    firsts = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    nameless = docs.where("doc_id is null")
-    return docs.join(firsts, "doc_id").dropDuplicates(["doc_id"]).select(*COLUMNS).unionByName(nameless.select(*COLUMNS))
+    """One document of each group of near-duplicates, the one with the smallest
+    id. Rows count as documents of their own, whatever their ids."""
+    rows = staged(docs.select(*COLUMNS).withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = neardup.near_duplicates(rows, similarity=80, key="_row").select("_row", "component_id")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row"))
+    firsts = rows.select("_row", "doc_id").join(found, "_row").groupBy("component_id").agg(smallest.alias("first"))
+    return rows.join(firsts.select("first._row"), "_row", "left_semi").select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -124,6 +124,15 @@ def test_similar_texts_with_few_equal_minima_are_linked(spark, odd_docs):
     assert (neardup.matches_needed(85), neardup.matches_needed(80)) == (42, 37)
 
 
+def test_dropping_copies_goes_by_rows_not_ids(spark, odd_docs):
+    import corpus_pipeline
+    one, two, three = (invented(i, 80) for i in (21, 22, 23))
+    rows = [(7, one), (7, two), (5, two), (None, three), (None, three), (None, one), (8, None), (8, None)]
+    docs = spark.createDataFrame([(i, t, None, None, None, None) for i, t in rows], odd_docs.schema)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(7, one), (5, two), (None, three), (8, None), (8, None)], key=str)
+
+
 def test_mix_comes_near_its_targets(spark, odd_docs, no_docs):
     rows = [(i, invented(i, 5 + i % 40), None, ["a", "b", None][i % 3], None, None) for i in range(900)]
     docs = spark.createDataFrame(rows, odd_docs.schema)
