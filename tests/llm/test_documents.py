@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -221,6 +222,22 @@ def _grouped(rows):
     return groups
 
 
+def test_weights_are_learned_from_every_training_text(spark):
+    rows = [(i, invented(i, 3000).encode(), i % 4 > 0) for i in range(60)]
+    chunks = scoring.chunks_of(spark.createDataFrame(rows, "_row long, _text binary, _learn boolean")).persist()
+    counts = scoring.context_counts(chunks).persist()
+    got, every, known = scoring.train(chunks, counts), chunks.toArrow(), counts.toArrow()
+    total, weights = np.zeros(64), np.zeros_like(got.weights)
+    for chunk in every.column("chunk").to_pylist():
+        own = [t.filter(pc.equal(t.column("chunk"), chunk)) for t in (every, known)]
+        _, found, where, data, _, use = scoring._with_counts(*own)
+        model = scoring.untrained()
+        used, _ = model.learn(found, where[:, use], data[use])
+        total, weights = total + used, weights + model.weights * used[:, None]
+    assert len(every) > 1 and total.sum() == 8 * sum(len(t) + 2 for _, t, learn in rows if learn)
+    assert got.weights[total > 0] == pytest.approx((weights / np.maximum(total, 1)[:, None])[total > 0], rel=1e-3, abs=1e-4)
+
+
 def test_word_order_counts(spark, odd_docs):
     # Made-up sentences in which each word has one successor, and the same words shuffled.
     words = list(dict.fromkeys(invented(1, 400).split()))[:100]
