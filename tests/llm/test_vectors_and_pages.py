@@ -45,3 +45,10 @@ def test_archives_round_trip(spark):
     assert all(r.refers_to == full[r.payload_digest].page_id for r in got if r.record_type == "revisit")
     assert {bytes(r.payload).decode() for r in full.values()} == {h or "" for _, _, h in rows}
     assert warc.read_archives(warc.write_archives(pages.limit(0), folder), folder).count() == 0
+
+
+def test_dictionary_knows_the_heads_of_records(spark):
+    rows = [(i, f"http://a.example/{i}", " ".join(str(i * k * k % 9973) for k in range(200))) for i in range(1, 200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    words = warc.train_dictionary(pages, "2024-01-01T00:00:00Z")
+    assert b"WARC-Payload-Digest: sha1:" in words and b"Content-Type: text/html" in words

@@ -1,6 +1,6 @@
 """WARC archives of pages, compressed record by record with a shared dictionary.
 
-A Zstandard dictionary is trained on a bounded sample of the pages and stands
+A Zstandard dictionary is trained on whole records of sampled pages and stands
 in a skippable frame at the start of each archive, so an archive can be read
 by itself. Every record is a frame of its own and can be read by itself too.
 A page whose payload occurs more than once is written in full once, for the
@@ -37,25 +37,37 @@ from .text import table
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_PAGES = 1000
-SAMPLE_BYTES = 32 << 10
+SAMPLE_BYTES = 128 << 20
 ARCHIVE_BYTES = 1 << 30
 LEVEL = 3
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 READ = 1 << 20
 
 
-def train_dictionary(pages: DataFrame, html: str = "html") -> bytes:
-    """A dictionary from at most ``SAMPLE_PAGES`` pages, chosen by hash, of
-    each of which the first ``SAMPLE_BYTES`` characters count. Empty if the
-    sample is too small to train on."""
-    sample = (pages.where(F.length(html) > 0).select(F.substring(html, 1, SAMPLE_BYTES).alias("t"))
-              .orderBy(F.xxhash64("t")).limit(SAMPLE_PAGES).collect())
+def train_dictionary(pages: DataFrame, date: str, key: str = "page_id", url: str = "url", html: str = "html") -> bytes:
+    """A dictionary from the whole records of at most ``SAMPLE_PAGES`` pages,
+    chosen by hash; no more are read once they have ``SAMPLE_BYTES``. Empty if
+    the sample is too small to train on."""
+    sample = (pages.where(F.length(html) > 0)
+              .select(F.col(key).cast("long").alias("k"), F.col(url).cast("string").alias("u"), F.encode(html, "UTF-8").alias("t"))
+              .orderBy(F.xxhash64("t"), "k").limit(SAMPLE_PAGES))
+    records, size = [], 0
+    for r in sample.toLocalIterator():
+        body = bytes(r["t"])
+        records.append(record(r["k"], r["u"], body, payload_digest(body), None, False, date))
+        size += len(body)
+        if size >= SAMPLE_BYTES:
+            break
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, [r["t"].encode() for r in sample]).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return b""
 
 
+def payload_digest(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def record(key: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, revisit: bool, date: str) -> bytes:
     """One WARC record. A revisit holds the HTTP head only."""
     name = lambda k: f"<urn:page:{'' if k is None else k}>"
@@ -81,8 +93,8 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     planned = rows.join(first, "digest", "left").select(
         "key", "url", "payload", (F.octet_length("payload") >= revisit_from).alias("shared"), F.col("first.key").alias("refers_to"),
         F.coalesce(F.col("first.row") != F.col("row"), F.lit(False)).alias("repeat"))
-    words = train_dictionary(pages, html)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    words = train_dictionary(pages, date, key, url, html)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared, root = fs.FileSystem.from_uri(folder)
@@ -96,7 +108,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
                     path, count, size = f"{root}/{uuid.uuid4().hex}.warc.zst", 0, 0
                     out = shared.open_output_stream(path)
                     size += out.write(struct.pack("<II", DICTIONARY_FRAME, len(words)) + words)
-                digest = base64.b32encode(hashlib.sha1(body).digest()).decode()
+                digest = payload_digest(body)
                 size += out.write(packer.compress(record(k, u, body, digest, refers_to, repeat and share, date)))
                 count += 1
                 if size >= ARCHIVE_BYTES:
@@ -151,7 +163,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                     body = rest[len(HTTP_HEAD):int(h["Content-Length"])]
                     digest = h["WARC-Payload-Digest"].removeprefix("sha1:")
                     response = h["WARC-Type"] == "response"
-                    if response and (base64.b32encode(hashlib.sha1(body).digest()).decode() != digest):
+                    if response and payload_digest(body) != digest:
                         raise ValueError(f"damaged record {h['WARC-Record-ID']} in {path}")
                     rows.append((number(h["WARC-Record-ID"]), h["WARC-Target-URI"], h["WARC-Type"], number(h.get("WARC-Refers-To")),
                                  body if response else None, int(h["WARC-Payload-Length"]), digest))
