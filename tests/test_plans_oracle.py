@@ -7,7 +7,7 @@ import pytest
 
 from conftest import data_dir, duck_for
 from oracle import assert_same_rows
-from tidewell.plans import balances, colours, enrichment, greetings, letters, text, words
+from tidewell.plans import balances, colours, enrichment, greetings, letters, stores, text, words
 
 CASES = [
     (words.word_key_counts, words.WORD_KEY_COUNTS_SQL),
@@ -39,6 +39,7 @@ CASES = [
     (greetings.message_cleanup, greetings.MESSAGE_CLEANUP_SQL),
     (greetings.message_uppercase, greetings.MESSAGE_UPPERCASE_SQL),
     (greetings.message_characters, greetings.MESSAGE_CHARACTERS_SQL),
+    (stores.store_dimension_history, stores.STORE_DIMENSION_HISTORY_SQL),
     (letters.abbreviation_description_join, letters.ABBREVIATION_DESCRIPTION_JOIN_SQL),
     (letters.abbreviation_description_interval_join, letters.ABBREVIATION_DESCRIPTION_INTERVAL_JOIN_SQL),
 ]

@@ -19,3 +19,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _located(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if there is no such folder."""
+    fs, p = _located(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def state_of(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file, or a file of a folder, is added or written anew."""
+    fs, p = _located(spark, path)
+    return ";".join(sorted(f"{s.getPath()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(p)))
