@@ -14,7 +14,7 @@ if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [ROOT, os.environ.get("PYTHONPATH", "")] if p)
 
-LOG_TABLES = ["order_log", "store_log", "greeting_log", "txn_log", "colour_lines", "text_lines", "word_log",
+LOG_TABLES = ["order_log", "store_log", "greeting_log", "greeting_partner_log", "relay_log", "txn_log", "colour_lines", "text_lines", "word_log",
               "user_log", "purchase_log", "abbreviation_log", "description_log"]
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import tempfile
 from decimal import Decimal
 
@@ -27,21 +28,21 @@ def greeting(msg, ts="2026-03-02T08:00:00.000001"):
 
 
 def test_greeting_cleanup_cases(spark, folder):
-    rows = [("greetings", 0, 0, at(0), "GM", greeting("Good Morning!")),
-            ("greetings", 0, 1, at(1), "GN", greeting("Good Night!")),
-            ("greetings", 0, 2, at(2), "GM", greeting("Transient Error")),
-            ("greetings", 0, 3, at(3), None, greeting("¡Hola Buenos Dias!")),
-            ("greetings", 0, 4, at(4), "GM", greeting("transient error")),
-            ("greetings", 0, 5, at(5), "SS", greeting("straße")),
-            ("greetings", 0, 5, at(5), "SS", greeting("straße")),
-            ("greetings_spanish", 0, 0, at(6), "ES", "{bad"),
-            ("greetings_spanish", 0, 1, at(7), "ES", None)]
+    rows = [("greetings", 0, 0, at(0), "ebb", greeting("Tide is out!")),
+            ("greetings", 0, 1, at(1), "gap", greeting("Mind the gap!")),
+            ("greetings", 0, 2, at(2), "ebb", greeting("Transient Error")),
+            ("greetings", 0, 3, at(3), None, greeting("¡Qué marea más alta!")),
+            ("greetings", 0, 4, at(4), "ebb", greeting("transient error")),
+            ("greetings", 0, 5, at(5), "road", greeting("straße")),
+            ("greetings", 0, 5, at(5), "road", greeting("straße")),
+            ("greetings_spanish", 0, 0, at(6), "mar", "{bad"),
+            ("greetings_spanish", 0, 1, at(7), "mar", None)]
     spark.createDataFrame(rows, "topic string, log_partition int, log_offset bigint, log_ts timestamp, "
                           "rec_key string, payload string").write.parquet(f"{folder}/greeting_log.parquet")
     cleaned = {(r["log_offset"], r["message"]) for r in greetings.message_cleanup(spark, folder).collect()}
-    assert cleaned == {(0, "GOOD MORNING!"), (1, "GOOD NIGHT!"), (4, "TRANSIENT ERROR"), (5, "STRASSE")}
+    assert cleaned == {(0, "TIDE IS OUT!"), (1, "MIND THE GAP!"), (4, "TRANSIENT ERROR"), (5, "STRASSE")}
     upper = {(r["log_offset"], r["rec_key"], r["message"]) for r in greetings.message_uppercase(spark, folder).collect()}
-    assert (3, None, "¡HOLA BUENOS DIAS!") in upper and (2, "GM", "TRANSIENT ERROR") in upper
+    assert (3, None, "¡QUÉ MAREA MÁS ALTA!") in upper and (2, "ebb", "TRANSIENT ERROR") in upper
     budget = {r["topic"]: (r["rejected"], r["over_budget"])
               for r in greetings.greeting_reject_budget(spark, folder, max_errors=0).collect()}
     assert budget == {"greetings": (0, False), "greetings_spanish": (1, True)}
@@ -123,7 +124,8 @@ def test_only_one_whole_object_decodes(spark, folder):
     good = order(1, "quay", 2.5, "GENERAL")
     bad = [good + good, good + " oops }", good + ",{}", f"[{good}]", good + ',"~end~"',
            good.replace('"finalAmount": 2.5', '"finalAmount": 19.990000000000002'),
-           good.replace('"finalAmount": 2.5', '"finalAmount": 10.000000001'), order(1, "quay", 2, "GENERAL", "2026-03-02T08:55:27\n")]
+           good.replace('"finalAmount": 2.5', '"finalAmount": 10.000000001'),
+           good.replace('"finalAmount": 2.5', '"finalAmount": 10.000000000000000000000000001'), order(1, "quay", 2, "GENERAL", "2026-03-02T08:55:27\n")]
     write_log(spark, folder, "order_log", keyed([(None, p) for p in [f" \n{good}\t", *bad]]))
     assert [r["log_offset"] for r in orders.order_decode(spark, folder).collect()] == [0]
     assert orders.order_rejects(spark, folder).count() == len(bad)
@@ -187,6 +189,24 @@ def test_interval_join_bounds(spark, folder):
     assert rows == {("X", "x", "X is"), ("Y", "y", None), ("Y", None, "Y is"), ("Z", "z", None)}
 
 
+def test_a_line_feed_is_more_than_commas(spark, folder):
+    write_log(spark, folder, "colour_lines", keyed([(None, ",,"), (None, ",,\n")]))
+    assert [(r["log_offset"], r["valid"]) for r in colours.colour_line_parse(spark, folder).collect()] == [(1, False)]
+
+
+def test_cleaned_feed_is_published_within_budget(spark, folder):
+    rows = [("greetings", 0, 0, at(0), "ebb", greeting("Tide is out!")), ("greetings", 0, 1, at(1), "gap", "{bad")]
+    spark.createDataFrame(rows, "topic string, log_partition int, log_offset bigint, log_ts timestamp, "
+                          "rec_key string, payload string").write.parquet(f"{folder}/greeting_log.parquet")
+    with pytest.raises(greetings.RejectBudgetExceeded):
+        greetings.write_cleaned_feed(spark, folder, f"{folder}/strict", max_errors=0)
+    assert [tuple(r) for r in spark.read.parquet(f"{folder}/strict/rejects").select("payload", "reason").collect()] == [("{bad", "malformed_json")]
+    assert not os.path.exists(f"{folder}/strict/feed")
+    greetings.write_cleaned_feed(spark, folder, f"{folder}/out")
+    feed = spark.read.parquet(f"{folder}/out/feed").collect()
+    assert [(r["key"], json.loads(r["value"])["message"]) for r in feed] == [("ebb", "TIDE IS OUT!")]
+
+
 def test_favourite_colours_keep_zero(spark, folder):
     lines = ["U1,Blue", "u2,green", "u1,red", "u2,yellow", "u3", "u4,", "u5, red", "u6,red,x", ",,"]
     write_log(spark, folder, "colour_lines", keyed([(None, v) for v in lines]))

@@ -7,7 +7,7 @@ import pytest
 
 from conftest import data_dir, duck_for
 from oracle import assert_same_rows
-from tidewell.plans import balances, colours, enrichment, greetings, letters, stores, text, words
+from tidewell.plans import balances, colours, enrichment, greetings, landing, letters, reports, stores, text, words
 
 CASES = [
     (words.word_key_counts, words.WORD_KEY_COUNTS_SQL),
@@ -40,6 +40,12 @@ CASES = [
     (greetings.message_uppercase, greetings.MESSAGE_UPPERCASE_SQL),
     (greetings.message_characters, greetings.MESSAGE_CHARACTERS_SQL),
     (stores.store_dimension_history, stores.STORE_DIMENSION_HISTORY_SQL),
+    (greetings.greeting_rejects, greetings.GREETING_REJECTS_SQL),
+    (letters.abbreviation_description_changes, letters.ABBREVIATION_DESCRIPTION_CHANGES_SQL),
+    (landing.log_offset_gaps, landing.LOG_OFFSET_GAPS_SQL),
+    (reports.store_daily_sales, reports.STORE_DAILY_SALES_SQL),
+    (reports.late_order_corrections, reports.LATE_ORDER_CORRECTIONS_SQL),
+    (reports.order_repeat_audit, reports.ORDER_REPEAT_AUDIT_SQL),
     (letters.abbreviation_description_join, letters.ABBREVIATION_DESCRIPTION_JOIN_SQL),
     (letters.abbreviation_description_interval_join, letters.ABBREVIATION_DESCRIPTION_INTERVAL_JOIN_SQL),
 ]

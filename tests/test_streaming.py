@@ -14,7 +14,7 @@ from conftest import data_dir
 from oracle import assert_same_rows_df
 from tidewell.plans import colours, enrichment, greetings, letters, orders, text, words, balances
 from tidewell.sources.logs import log_schema
-from tidewell.streaming import jobs, sinks
+from tidewell.streaming import balance_updates, jobs, sinks
 
 PARTS = 4
 
@@ -72,6 +72,13 @@ def test_balances_stream_restart(spark):
     assert_same_rows_df(jobs.read_balances(spark, out), balances.account_balances(spark, dst))
 
 
+@pytest.mark.parametrize("order", [OFFSET_ORDER, TIME_ORDER], ids=["by offset", "by time"])
+def test_balance_updates_stream_restart(spark, order):
+    dst, out = run_with_restart(spark, ["txn_log"], balance_updates.start_balance_updates, order=order)
+    assert_same_rows_df(balance_updates.read_balance_updates(spark, out), balances.balance_updates(spark, dst))
+    assert_same_rows_df(balance_updates.read_accounts(spark, out), balances.account_balances(spark, dst))
+
+
 def test_word_count_stream_restart(spark):
     dst, out = run_with_restart(spark, ["text_lines"], jobs.start_word_counts)
     assert_same_rows_df(jobs.read_word_counts(spark, out), text.word_count(spark, dst))

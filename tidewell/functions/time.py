@@ -65,6 +65,18 @@ def instant_to_utc_ntz(ts: Column) -> Column:
     return micros_to_ntz(F.unix_micros(ts))
 
 
+def day_in_zone(ts: Column, zone: str) -> Column:
+    """The calendar day on which an instant falls in a named time zone."""
+    return F.date_add(F.expr(_EPOCH_DATE), floor_div(F.unix_micros(F.from_utc_timestamp(ts, zone)), _DAY_US).cast("int"))
+
+
+def day_start_in_zone(day: Column, zone: str) -> Column:
+    """The instant at which a calendar day begins in a named time zone. Where
+    clocks skip midnight, the day begins with the first time there is."""
+    midnight = F.timestamp_micros(F.datediff(day, F.expr(_EPOCH_DATE)).cast("long") * F.lit(_DAY_US))
+    return F.to_utc_timestamp(midnight, zone)
+
+
 def truncate_to_millis(ts: Column) -> Column:
     return F.timestamp_millis(floor_div(F.unix_micros(ts), 1000))
 

@@ -29,7 +29,7 @@ def parse_lines(records: DataFrame, allowed: tuple[str, ...] = ALLOWED_COLOURS)
     parts = F.split(line, ",", -1)
     colour = F.when((F.size(parts) > 1) & (F.get(parts, 1) != F.lit("")), F.get(parts, 1))
     return (records.where(F.col("payload").isNotNull() & F.col("payload").contains(",")
-                          & ~F.col("payload").rlike("^,+$"))
+                          & ~F.col("payload").rlike(r"^,+\z"))
             .select("log_partition", "log_offset", "log_ts",
                     F.get(parts, 0).alias("user_name"), colour.alias("colour"))
             .withColumn("valid", F.coalesce(F.col("colour").isin(*allowed), F.lit(False))))

@@ -17,6 +17,7 @@ from ..functions import time as T
 from ..functions.text import code_points
 from ..operators.fence import fence
 from ..sources.logs import load_records
+from ..sources.staging import staged
 from .duckdb_text import upper_full
 
 ENGLISH_TOPIC = "greetings"
@@ -28,8 +29,8 @@ DEFAULT_MAX_ERRORS = 2
 
 
 def classify_greetings(records: DataFrame) -> DataFrame:
-    """Every record with ``decoded`` (false for rejects), ``has_value``,
-    ``message`` and ``time_stamp``."""
+    """Every record with ``decoded`` (false for rejects), the ``reason`` of a
+    reject, ``has_value``, ``message`` and ``time_stamp``."""
     payload = F.col("payload")
     df = records.withColumn("__v", J.object_variant(payload))
     v = F.col("__v")
@@ -38,10 +39,12 @@ def classify_greetings(records: DataFrame) -> DataFrame:
              .when(J.is_array(ts), T.parse_local_parts(J.as_array(ts))))
     msg_ok = J.is_absent_or_null(msg) | J.is_string(msg)
     ts_ok = J.is_absent_or_null(ts) | local.isNotNull()
-    decoded = payload.isNull() | (v.isNotNull() & msg_ok & ts_ok)
+    typed = msg_ok & (J.is_absent_or_null(ts) | J.is_string(ts) | J.is_array(ts))
+    reason = (F.when(payload.isNull(), F.lit(None)).when(v.isNull(), F.lit("malformed_json"))
+              .when(~typed, F.lit("wrong_type")).when(~ts_ok, F.lit("bad_date")))
     return fence(df.select(
         "topic", "log_partition", "log_offset", "log_ts", "rec_key", "payload",
-        F.coalesce(decoded, F.lit(False)).alias("decoded"),
+        reason.isNull().alias("decoded"), reason.alias("reason"),
         payload.isNotNull().alias("has_value"),
         F.when(payload.isNotNull(), J.as_string(msg)).alias("message"),
         F.when(payload.isNotNull(), local).alias("time_stamp")))
@@ -61,9 +64,15 @@ def greeting_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def greeting_quarantine(classified: DataFrame) -> DataFrame:
-    """Rejected records with their raw payload."""
+    """Rejected records with their raw payload and a reason."""
     return classified.where(~F.col("decoded")).select(
-        "topic", "log_partition", "log_offset", "rec_key", "payload")
+        "topic", "log_partition", "log_offset", "rec_key", "payload", "reason")
+
+
+def greeting_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quarantine table of all greeting feeds, the partners' included."""
+    every = greeting_records(spark, base_dir).unionByName(load_records(spark, base_dir, "greeting_partner_log"))
+    return staged(greeting_quarantine(classify_greetings(every)), "greeting-rejects")
 
 
 def reject_counts(classified: DataFrame, max_errors: int | None = DEFAULT_MAX_ERRORS) -> DataFrame:
@@ -117,6 +126,19 @@ def cleaned_json(cleaned: DataFrame) -> DataFrame:
         {"ignoreNullFields": "false"}).alias("value"))
 
 
+def write_cleaned_feed(spark: SparkSession, base_dir: str, out: str, max_errors: int | None = DEFAULT_MAX_ERRORS) -> None:
+    """Clean both feeds into keyed JSON records under ``out/feed``, with the
+    rejects and their counts beside them. A feed over its budget of rejects
+    fails the run before anything is published; its rejects stay to be read."""
+    classified = staged(classified_greetings(spark, base_dir), "greetings")
+    greeting_quarantine(classified).write.mode("overwrite").parquet(f"{out}/rejects")
+    counts = reject_counts(classified, max_errors)
+    counts.write.mode("overwrite").parquet(f"{out}/reject_counts")
+    enforce_reject_budget(counts)
+    cleaned = kept_greetings(classified).withColumn("message", F.upper("message"))
+    cleaned_json(cleaned).write.mode("overwrite").partitionBy("topic").parquet(f"{out}/feed")
+
+
 def message_uppercase(spark: SparkSession, base_dir: str) -> DataFrame:
     """English feed, every record with a value, null keys kept. The topic is
     chosen before decoding, so the filter reaches the scan."""
@@ -174,10 +196,19 @@ SELECT topic, log_partition, log_offset, rec_key, payload,
                       AND (t_ts = 'NULL' OR local_ts IS NOT NULL)) AS decoded,
   payload IS NOT NULL AS has_value,
   CASE WHEN t_msg = 'VARCHAR' THEN json_extract_string(pj, '$.message') END AS message,
-  local_ts AS time_stamp
+  local_ts AS time_stamp,
+  CASE WHEN payload IS NULL THEN NULL WHEN pj IS NULL THEN 'malformed_json'
+       WHEN t_msg NOT IN ('NULL', 'VARCHAR') OR t_ts NOT IN ('NULL', 'VARCHAR', 'ARRAY') THEN 'wrong_type'
+       WHEN t_ts <> 'NULL' AND local_ts IS NULL THEN 'bad_date' END AS reason
 FROM g
 """
 
+GREETING_REJECTS_SQL = f"""
+SELECT topic, log_partition, log_offset, rec_key, payload, reason
+FROM ({GREETING_CLASSIFIED_SQL.replace("FROM greeting_log", "FROM (FROM greeting_log UNION ALL FROM greeting_partner_log)")})
+WHERE reason IS NOT NULL
+"""
+
 GREETING_DECODE_SQL = f"""
 SELECT topic, log_partition, log_offset, rec_key, has_value, message,
   CASE WHEN has_value THEN time_stamp END AS time_stamp

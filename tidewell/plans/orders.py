@@ -59,8 +59,10 @@ def _present(v: Column) -> Column:
     return ~J.is_absent_or_null(v)
 
 
-def _two_decimals(amount: Column) -> Column:
-    return amount == F.round(amount, 2)
+def _two_decimals(v: Column, amount: Column) -> Column:
+    """The type names the scale of the number as sent, without zeros at its
+    end; ``amount`` has been cut to 22 decimals already."""
+    return ~J.json_type(v).rlike(r",([3-9]|\d\d)\)\z") & (amount == F.round(amount, 2))
 
 
 def classify_orders(records: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def classify_orders(records: DataFrame) -> DataFrame:
     date_ok = J.is_absent_or_null(date) | local.isNotNull()
 
     amount_dec = F.col("__amount")
-    amount_ok = (J.is_number(amount) & amount_dec.isNotNull() & _two_decimals(amount_dec)
+    amount_ok = (J.is_number(amount) & amount_dec.isNotNull() & _two_decimals(amount, amount_dec)
                  & amount_dec.try_cast("decimal(18,2)").isNotNull())
     fields_ok = (J.is_int32(order_id) & J.is_string(location) & amount_ok
                  & J.is_string(otype) & J.as_string(otype).isin(*ORDER_TYPES) & items_ok & date_ok)

@@ -26,7 +26,7 @@ LOG_SCHEMA = StructType(LOG_FIELDS)
 TOPIC_LOG_SCHEMA = StructType([StructField("topic", StringType(), False)] + LOG_FIELDS)
 
 # Tables whose records carry a topic column as part of their identity.
-MULTI_TOPIC_LOGS = {"greeting_log"}
+MULTI_TOPIC_LOGS = {"greeting_log", "greeting_partner_log", "relay_log"}
 
 
 def log_schema(table: str) -> StructType:
