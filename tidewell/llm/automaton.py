@@ -132,17 +132,22 @@ class Transducer:
 
 
 class Memo(dict):
-    """A bounded memo of a function of short words, cleared when full. Looking
-    up a known word runs no Python code."""
+    """A bounded memo of a function of short words. When it is full it becomes
+    the older half, which the newer one takes words from again as they recur,
+    so frequent words stay. Looking up a known word runs no Python code."""
 
     def __init__(self, function: Callable, most: int = 300_000, longest: int = 48):
         super().__init__()
-        self.function, self.most, self.longest = function, most, longest
+        self.function, self.most, self.longest, self.older = function, most, longest, {}
 
     def __missing__(self, word: str):
-        value = self.function(word)
-        if len(word) <= self.longest:
-            if len(self) >= self.most:
-                self.clear()
-            self[word] = value
+        value = self.older.get(word)
+        if value is None:
+            value = self.function(word)
+            if len(word) > self.longest:
+                return value
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        self[word] = value
         return value

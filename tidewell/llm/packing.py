@@ -16,6 +16,7 @@ empty table gives no sequences; other columns are passed through by ``pack``.
 from __future__ import annotations
 
 import functools
+import gc
 import json
 from collections import Counter
 from collections.abc import Iterator
@@ -61,19 +62,21 @@ def _word_ids(model: bytes) -> Memo:
     latin = regex.compile(r"[\x00-\x7e¡-įĲ-ž]*").fullmatch
 
     def piece_ids(piece: str) -> bytes:
-        text = piece.encode().decode("latin-1").translate(symbol)
+        text = piece if piece.isascii() and piece.isalnum() else piece.encode().decode("latin-1").translate(symbol)
         return b"".join([packed[t] for t in machine.split(text[:-1] + chr(0x1000 + ord(text[-1])))])
 
     packed = {t: i.to_bytes(4, "little") for t, i in ids.items()}
-    known = Memo(piece_ids).__getitem__
+    known = Memo(piece_ids, most=100_000).__getitem__
 
     def encode(word: bytes) -> bytes:
         word = word.decode()
+        if word.isascii() and word.isalpha():  # one piece, and no special token
+            return piece_ids(word.lower())
         if special(word) or not (word.isascii() or latin(word)):
             return np.array(library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         return b"".join(map(known, pieces(word.lower())))
 
-    return Memo(encode)
+    return Memo(encode, most=500_000)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",),
@@ -90,6 +93,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, text: str = "text", keep:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_ids = _word_ids(model.value).__getitem__
+        gc.freeze()  # what is compiled by now stays, so it need not be searched for garbage
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)

@@ -18,6 +18,7 @@ nothing is toxic; repeated rows get equal scores; other columns are ignored.
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -38,6 +39,8 @@ BITS = 20
 LANDMARKS = 160
 SAMPLE_TOXIC = 1500
 SAMPLE_CLEAN = 3000
+#: The longest text that is learned from.
+SAMPLE_CHARS = 30_000
 #: Log-likelihood ratio from which a subsequence marks toxic texts. Chance
 #: reaches it once in some ten million subsequences.
 EVIDENCE = 28.0
@@ -93,7 +96,8 @@ def _features(toxic: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _plain(text: str) -> list[str]:
-    return [w for x in text.lower().split() if (w := x.strip(EDGES))]
+    """The words of a text; equal words share their memory."""
+    return [sys.intern(w) for x in text.lower().split() if (w := x.strip(EDGES))]
 
 
 def _separate(points: np.ndarray, side: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -122,6 +126,38 @@ def _originals(texts: list[str]) -> list[int]:
     return kept
 
 
+def _telling(split: list[list[str]], toxic: np.ndarray) -> np.ndarray:
+    """Hashes of the subsequences that toxic texts have far more often. Only
+    those that several toxic texts have are counted in the clean ones."""
+    def counted(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        hashes = [h for _, h, _ in subsequences(sorted(set(words)), heads=True)]
+        return np.unique(np.concatenate(hashes) >> np.uint32(8), return_counts=True)
+
+    sides = [[t for t, label in zip(split, toxic) if t and label == side] for side in (False, True)]
+    if not sides[1]:
+        return np.empty(0, np.uint32)
+    often, texts = np.unique(np.concatenate([counted(t)[0] for t in sides[1]]), return_counts=True)
+    often = often[texts > 3]
+    seen, rate = np.zeros((2, len(often))), np.zeros((2, len(often)))
+    for side in (0, 1):
+        for words in sides[side]:
+            found, times = counted(words)
+            _, at, among = np.intersect1d(often, found, assume_unique=True, return_indices=True)
+            seen[side, at] += 1
+            rate[side, at] += times[among]
+    variety = [sum(len(set(t)) for t in side) for side in sides]
+    n = np.array([(~toxic).sum(), toxic.sum()])
+    share, expected = seen[1] / seen.sum(axis=0), n[1] / n.sum()
+    gain = lambda count, part, base: count * np.log(np.maximum(part, 1e-12) / base)
+    sure = 2 * (gain(seen[1], share, expected) + gain(seen[0], 1 - share, 1 - expected)) * (share > expected)
+    sure = often[(sure > EVIDENCE) & (rate[1] * variety[0] > RATIO * rate[0] * variety[1])]
+    # Full hashes of the subsequences with evidence, so that none of the many
+    # rare words is a witness by a shared slot.
+    marked = [h[np.isin(h >> np.uint32(8), sure)] for words in sides[1] for _, h, _ in subsequences(sorted(set(words)), heads=True)]
+    full, times = np.unique(np.concatenate(marked), return_counts=True)
+    return full[times > 3]
+
+
 def fit(texts: list[str], toxic: np.ndarray) -> Toxicity:
     """Learn from texts and their labels (a bounded sample, on the driver)."""
     kept = _originals(texts)
@@ -131,32 +167,12 @@ def fit(texts: list[str], toxic: np.ndarray) -> Toxicity:
     if toxic.all() or not toxic.any():
         return none
     index = {w: i for i, w in enumerate(sorted({w for t in split for w in t}))}
-    vocabulary, seen = list(index), np.zeros((2, 1 << 24), np.int16)
-    rate = np.zeros((2, 1 << 24), np.float32)
-    for words, label in zip(split, toxic):
-        if words:
-            found = np.concatenate([h for _, h, _ in subsequences(sorted(set(words)), heads=True)]) >> np.uint32(8)
-            found, times = np.unique(found, return_counts=True)
-            seen[int(label), found] += 1
-            rate[int(label), found] += times
-    n = np.array([(~toxic).sum(), toxic.sum()])
-    variety = [sum(len(set(t)) for t, label in zip(split, toxic) if label == side) for side in (False, True)]
-    often = np.flatnonzero((seen[1] > 3) & (rate[1] * variety[0] > RATIO * rate[0] * variety[1]))
-    seen = seen[:, often].astype(float)
-    share, expected = seen[1] / seen.sum(axis=0), n[1] / n.sum()
-    gain = lambda count, part, base: count * np.log(np.maximum(part, 1e-12) / base)
-    sure = np.zeros(1 << 24, np.float32)
-    sure[often] = 2 * (gain(seen[1], share, expected) + gain(seen[0], 1 - share, 1 - expected)) * (share > expected)
-    # Full hashes of the subsequences with evidence, so that none of the many
-    # rare words is a witness by a shared slot.
-    marked = [h[sure[h >> np.uint32(8)] > EVIDENCE] for words, label in zip(split, toxic) if label and words
-              for _, h, _ in subsequences(sorted(set(words)), heads=True)]
-    full, times = np.unique(np.concatenate(marked), return_counts=True)
-    telling = full[times > 3]
+    vocabulary = list(index)
+    telling = _telling(split, toxic)
     worst = np.zeros(len(vocabulary), bool)
     for word, h, _ in subsequences(vocabulary, heads=True):
         worst[word[np.isin(h, telling) & (word < len(vocabulary))]] = True
-    held = np.zeros((2, len(vocabulary)))
+    held, n = np.zeros((2, len(vocabulary))), np.array([(~toxic).sum(), toxic.sum()])
     for words, label in zip(split, toxic):
         held[int(label), [index[w] for w in set(words)]] += 1
     worst &= held[1] / n[1] > RATIO * held[0] / n[0]
@@ -207,14 +223,14 @@ def fit(texts: list[str], toxic: np.ndarray) -> Toxicity:
 
 def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic") -> Toxicity:
     """Fit on at most about ``SAMPLE_TOXIC`` toxic and ``SAMPLE_CLEAN`` clean
-    labelled texts, chosen by hash of the key."""
+    labelled texts of up to ``SAMPLE_CHARS`` characters, chosen by hash of the key."""
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("_key"), (F.col(label) == 1).alias("_toxic"))
     n = {r["_toxic"]: r["n"] for r in known.groupBy("_toxic").agg(F.count("*").alias("n")).collect()}
     share = F.when(F.col("_toxic"), min(1.0, SAMPLE_TOXIC / n.get(True, 1))).otherwise(min(1.0, SAMPLE_CLEAN / n.get(False, 1)))
     chosen = known.where(F.pmod(F.xxhash64("_key"), F.lit(1 << 20)) / float(1 << 20) < share).limit(2 * (SAMPLE_TOXIC + SAMPLE_CLEAN))
     # The sample of keys is bounded by the limit above, and so is the broadcast.
     rows = (docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key")
-            .where("_text is not null").limit(2 * (SAMPLE_TOXIC + SAMPLE_CLEAN)).select("_key", "_text", "_toxic").collect())
+            .where(F.length("_text") <= SAMPLE_CHARS).limit(2 * (SAMPLE_TOXIC + SAMPLE_CLEAN)).select("_key", "_text", "_toxic").collect())
     rows.sort(key=lambda r: (r["_key"], r["_text"]))
     return fit([r["_text"] for r in rows], np.array([r["_toxic"] for r in rows], bool))
 

@@ -17,5 +17,5 @@ from ..session import new_run_folder
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a fresh folder under the state root, read back."""
     path = new_run_folder(df.sparkSession, f"stage-{name}")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
