@@ -83,8 +83,10 @@ def test_two_documents_replace_the_smallest():
     assert sum(n * k for used, k in bins for n in used.values()) == 4
 
 
-@pytest.mark.parametrize("similarity", [80, 85])
-def test_near_duplicates_match_all_pairs(spark, odd_docs, odd_rows, similarity):
+@pytest.mark.parametrize("similarity, tile", [(80, 512), (85, 512), (80, 7)])
+def test_near_duplicates_match_all_pairs(spark, odd_docs, odd_rows, similarity, tile, monkeypatch):
+    for size in ("TILE", "LIST_TILE", "CHUNK"):
+        monkeypatch.setattr(neardup, size, tile)
     original = invented(11, 200).split()
     rows = list(odd_rows)
     for i in range(60):  # copies with more and more words changed

@@ -4,10 +4,12 @@ Each distinct set of word shingles has a signature of ``COORDINATES`` minima.
 A set is posted under every coordinate-value pair it shares with another set.
 Sets as similar as asked agree in at least ``n`` coordinates, so a set may
 skip its ``n - 1`` most frequent postings: two such sets still meet in the
-rest. This leaves frequent passages out, and what meets forms small groups. Inside a group, collisions are counted from the signatures, and pairs
-above the match threshold are confirmed on the full shingle sets. A pair that
-is connected already is skipped, so no group's pairs are ever written out.
-A large group is cut into tiles, and each pair of tiles is a task of its own.
+rest, which leaves frequent passages out. Of postings that list the same sets
+one is looked at. Where sets meet, their colliding coordinates are counted,
+and those with ``n`` or more form groups. A group's sets are then compared in
+full. A pair that is connected already is skipped in both steps, so no list's
+or group's pairs are ever written out. Large lists and groups are cut into
+tiles, and each pair of tiles is a task of its own.
 
 The threshold ``n`` follows from the similarity asked for: two sets exactly as
 similar miss it with a probability of at most ``MISSED``, more similar ones far
@@ -38,7 +40,11 @@ from .text import table
 SHINGLE = 5
 COORDINATES = 64
 MISSED = 3e-5
+#: Rows of a tile of full sets, and of signatures.
 TILE = 512
+LIST_TILE = 2048
+#: Signatures that one call counts, in many short lists or a few long ones.
+CHUNK = 16_384
 
 _RNG = np.random.default_rng(20)
 FACTORS = _RNG.integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
@@ -97,9 +103,9 @@ def _set_rows(keep: tuple[str, ...]):
     return rows
 
 
-def _candidate_groups(sets: DataFrame, matches: int) -> DataFrame:
-    """``rep, component`` of the sets that share enough rare postings.
-    ``sets`` has one row (rep, signature) per distinct set."""
+def _posting_lists(sets: DataFrame, matches: int) -> DataFrame:
+    """``posting, rep, size``: where sets meet that may agree in ``matches``
+    coordinates. ``sets`` has one row (rep, signature) per distinct set."""
     value = lambda k: F.conv(F.hex(F.substring("signature", 4 * k + 1, 4)), 16, 10).cast("long")
     posted = sets.select("rep", F.posexplode(F.array(*[value(k) for k in range(COORDINATES)])))
     posted = posted.select("rep", (F.col("pos") * (1 << 32) + F.col("col")).alias("posting"))
@@ -109,8 +115,62 @@ def _candidate_groups(sets: DataFrame, matches: int) -> DataFrame:
             .select("rep", F.explode(F.slice("p", 1, F.size("p") - (matches - 1))).alias("p"))
             .select("rep", F.col("p.posting").alias("posting")))
     rare = staged(rare, "postings")
-    first = rare.groupBy("posting").agg(F.min("rep").alias("first"))
-    return components(rare.join(first, "posting").select(F.col("first").alias("a"), F.col("rep").alias("b")))
+    members = [F.bit_xor(F.xxhash64("rep", F.lit(k))).alias(f"members_{k}") for k in (0, 1)]
+    lists = rare.groupBy("posting").agg(F.count("*").alias("size"), *members).where("size > 1")
+    return rare.join(lists.groupBy("size", "members_0", "members_1").agg(F.min("posting").alias("posting"))
+                     .select("posting", "size"), "posting")
+
+
+def _collisions(matches: int):
+    """Links that connect the sets of each list that agree in ``matches``
+    coordinates, directly or by way of others in the list."""
+    def links(table: pa.Table) -> pa.Table:
+        parts = np.stack([table.column(c).to_numpy() for c in ("posting", "lo", "hi")])
+        order = np.lexsort(parts)
+        reps = table.column("rep").to_numpy()[order]
+        sigs = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).reshape(-1, COORDINATES)[order]
+        starts = np.flatnonzero(np.r_[True, (np.diff(parts[:, order]) != 0).any(axis=0), True])
+        pairs = starts[:-1][np.diff(starts) == 2]
+        pairs = pairs[(sigs[pairs] == sigs[pairs + 1]).sum(axis=1) >= matches]
+        a, b = [reps[pairs]], [reps[pairs + 1]]
+        for lo, hi in zip(starts[:-1], starts[1:]):
+            left, reached = np.arange(lo, hi), []
+            while hi - lo > 2 and (len(left) > 1 or reached and len(left)):
+                if not reached:
+                    reached, left = [left[0]], left[1:]
+                i = reached.pop()
+                near = (sigs[left] == sigs[i]).sum(axis=1) >= matches
+                a.append(np.full(near.sum(), reps[i]))
+                b.append(reps[left[near]])
+                reached.extend(left[near])
+                left = left[~near]
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+    return links
+
+
+def _candidate_groups(sets: DataFrame, matches: int) -> DataFrame:
+    """``node, component``: groups of sets that agree in ``matches`` coordinates."""
+    lists = staged(_posting_lists(sets, matches).withColumn("tiles", F.ceil(F.col("size") / LIST_TILE)), "lists")
+    tile = F.pmod(F.xxhash64("rep", "posting"), "tiles")
+
+    def counted(tiled: DataFrame) -> DataFrame:
+        chunks = F.lit(tiled.count() // CHUNK + 1)
+        return (tiled.join(sets.select("rep", "signature"), "rep")
+                .groupBy(F.pmod(F.xxhash64("posting", "lo", "hi"), chunks).alias("chunk"))
+                .applyInArrow(_collisions(matches), "a long, b long"))
+
+    links = staged(counted(lists.select("posting", "rep", tile.alias("lo"), tile.alias("hi"))), "collisions")
+    groups = components(links)
+    # Tiles of a long list are mostly connected by way of other lists, which are
+    # cut elsewhere. Where they are not, each pair of tiles is counted too.
+    grouped = lists.where("tiles > 1").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
+    group = F.coalesce("component", "rep")
+    apart = grouped.groupBy("posting").agg(F.min(group).alias("least"), F.max(group).alias("most")).where("least < most")
+    rest = lists.join(apart.select("posting"), "posting").select("posting", "rep", "tiles", tile.alias("tile"))
+    rest = staged(rest.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+                  .where("tile <> other").select("posting", "rep", F.least("tile", "other").alias("lo"),
+                                                 F.greatest("tile", "other").alias("hi")), "tiles")
+    return groups if rest.isEmpty() else components(links.union(counted(rest)))
 
 
 def _tile_links(similarity: int):
