@@ -81,6 +81,22 @@ def test_an_order_log_that_changes_is_read_again(spark):
     assert lookups.revenue_for_store(spark, folder, location_id="s").first().revenue == 12.5
 
 
+def test_totals_do_not_wait_for_windows(spark):
+    # Made-up orders, some with line items that are no line items.
+    folder = tempfile.mkdtemp(prefix="tidewell-orders-in-")
+    item = '{"item": "a", "count": 1, "amount": 2.5}'
+    items = ["[]", f"[{item}, {item}]", f"[{item}, null]", f"[{item}, 1]", item, '"[]"', '[{"item": "a"}]', "null"]
+    order = lambda i, x: f' {{"orderId": {i}, "locationId": "s", "finalAmount": 2.5, "orderType": "GENERAL", "orderLineItems": {x}}}'
+    write_log(spark, folder, "order_log", [(0, i, at(i), str(i), order(i, x)) for i, x in enumerate(items)]
+              + [(0, 99, at(99), "99", f"[{order(99, '[]')}]")])
+    assert [tuple(r) for r in lookups.counts_all_types(spark, folder).collect()] == [("s", 2, "GENERAL")]
+    stored = lookups.tables_for(spark, folder, with_windows=False)
+    assert sorted((r.log_offset, r.n_items) for r in stored.orders().collect()) == [(0, 0), (1, 2)]
+    assert stored.rejects().count() == 7
+    assert not os.path.exists(f"{stored.out}/window_revenue")
+    assert_same_rows_df(lookups.window_counts_all_types(spark, folder), orders.window_counts_all_types(spark, folder))
+
+
 def test_offset_ranges(spark, monkeypatch):
     monkeypatch.setattr(offsets, "BUCKET", 16)
     chance, known = random.Random(1), set()

@@ -27,7 +27,8 @@ def object_variant(text: Column) -> Column:
     v = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end~"]')))
     first = F.variant_get(v, "$[0]", "variant")
     alone = (F.try_variant_get(v, "$[1]", "string") == "~end~") & F.variant_get(v, "$[2]", "variant").isNull()
-    return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)
+    # The first character tells an object; naming its type would visit every value in it.
+    return F.when(text.rlike(r"^[ \t\r\n]*\{") & alone, first)
 
 
 def field(v: Column, name: str) -> Column:
@@ -65,7 +66,7 @@ def is_number(v: Column) -> Column:
 
 
 def is_array(v: Column) -> Column:
-    return F.coalesce(json_type(v).startswith("ARRAY"), F.lit(False))
+    return as_array(v).isNotNull()
 
 
 def is_object(v: Column) -> Column:

@@ -45,6 +45,7 @@ ORDER_UTC_OFFSET_HOURS = -7.0
 WINDOW_MS = 15_000
 
 ITEM_SCHEMA = "array<struct<item:string,count:int,amount:decimal(38,18)>>"
+RAW_ITEM_SCHEMA = "array<struct<item:variant,count:variant,amount:variant>>"
 
 
 def order_type_param(name: str) -> str:
@@ -65,9 +66,10 @@ def _two_decimals(v: Column, amount: Column) -> Column:
     return ~J.json_type(v).rlike(r",([3-9]|\d\d)\)\z") & (amount == F.round(amount, 2))
 
 
-def classify_orders(records: DataFrame) -> DataFrame:
+def classify_orders(records: DataFrame, with_items: bool = True) -> DataFrame:
     """Every record with ``reason`` (null for a valid order) and the decoded
-    order fields (null unless valid)."""
+    order fields (null unless valid). Without ``with_items``, line items are
+    checked as well, but only their number ``n_items`` is returned."""
     payload = F.col("payload")
     df = records.withColumn("__v", J.object_variant(payload))
     pv = F.col("__v")
@@ -77,15 +79,15 @@ def classify_orders(records: DataFrame) -> DataFrame:
     items_v = F.when(_present(items_main), items_main).otherwise(items_alias)
     date_main, date_alias = J.field(pv, "orderedDateTime"), J.field(pv, "localDateTime")
     date_v = F.when(_present(date_main), date_main).otherwise(date_alias)
-    df = df.withColumns({"__items": J.as_array(items_v), "__date": date_v,
+    df = df.withColumns({"__items": F.try_variant_get(items_v, "$", RAW_ITEM_SCHEMA), "__date": date_v,
                          "__amount": F.try_variant_get(amount, "$", "decimal(38,22)")})
 
     items = F.col("__items")
-    # An element that is not an object has none of the fields, so the field
-    # checks also reject it.
-    items_ok = items.isNotNull() & J.is_array(items_v) & F.forall(items, lambda x: (
-        J.is_string(J.field(x, "item")) & J.is_int32(J.field(x, "count"))
-        & J.is_number(J.field(x, "amount")) & F.try_variant_get(x, "$.amount", "decimal(38,18)").isNotNull()))
+    # An element that is not an object makes the whole array null; one that is
+    # null has none of the fields, so the field checks reject it.
+    items_ok = items.isNotNull() & F.forall(items, lambda x: (
+        J.is_string(x["item"]) & J.is_int32(x["count"])
+        & J.is_number(x["amount"]) & F.try_variant_get(x["amount"], "$", "decimal(38,18)").isNotNull()))
 
     date = F.col("__date")
     date_is_string = J.is_string(date)
@@ -107,16 +109,17 @@ def classify_orders(records: DataFrame) -> DataFrame:
     df = df.withColumn("reason", reason)
     valid = F.col("reason").isNull()
     decoded_items = F.transform(items, lambda x: F.struct(
-        J.as_string(J.field(x, "item")).alias("item"),
-        J.as_long(J.field(x, "count")).cast("int").alias("count"),
-        F.try_variant_get(x, "$.amount", "decimal(38,18)").alias("amount")))
+        J.as_string(x["item"]).alias("item"),
+        J.as_long(x["count"]).cast("int").alias("count"),
+        F.try_variant_get(x["amount"], "$", "decimal(38,18)").alias("amount")))
     return fence(df.select(
         "log_partition", "log_offset", "log_ts", "rec_key", "payload", "reason",
         F.when(valid, J.as_long(order_id).cast("int")).alias("order_id"),
         F.when(valid, J.as_string(location)).alias("location_id"),
         F.when(valid, amount_dec.cast("decimal(18,2)")).alias("final_amount"),
         F.when(valid, J.as_string(otype)).alias("order_type"),
-        F.when(valid, decoded_items).cast(ITEM_SCHEMA).alias("line_items"),
+        F.when(valid, decoded_items).cast(ITEM_SCHEMA).alias("line_items") if with_items
+        else F.when(valid, F.size(items)).alias("n_items"),
         F.when(valid, local).alias("ordered_local"),
     ))
 

@@ -3,7 +3,8 @@
 Each lookup takes an ``OrderTables`` that a running job keeps current, and
 reads only the files of the order type and the days it asks for. ``tables_for``
 gives the tables for a folder of logs: the first lookup of a session brings
-them up to date, later ones read them as they are until the log changes.
+them up to date, later ones read them as they are until the log changes. Lookups
+of all-time totals do not wait for windows to be worked out.
 """
 
 from __future__ import annotations
@@ -22,16 +23,20 @@ from ..sources.logs import log_path
 from . import sinks
 from .order_tables import OrderTables, start_order_tables
 
-_current: dict[str, OrderTables] = {}
+_current: dict[tuple[str, bool], OrderTables] = {}
 
 
-def tables_for(spark: SparkSession, base_dir: str) -> OrderTables:
+def tables_for(spark: SparkSession, base_dir: str, with_windows: bool = True) -> OrderTables:
+    """The current tables; without ``with_windows`` those of windows may be missing."""
     state = f"{spark.sparkContext.applicationId} {state_of(spark, log_path(base_dir, 'order_log'))}"
-    if state not in _current:
-        run = os.path.join(state_root(spark), f"order-tables-{hashlib.sha256(state.encode()).hexdigest()[:16]}")
-        sinks.run_to_end(start_order_tables(spark, base_dir, f"{run}/out", f"{run}/checkpoint", with_stores=False))
-        _current[state] = OrderTables(spark, f"{run}/out")
-    return _current[state]
+    if not with_windows and (state, True) in _current:
+        return _current[state, True]
+    if (state, with_windows) not in _current:
+        name = f"order-{'tables' if with_windows else 'totals'}-{hashlib.sha256(state.encode()).hexdigest()[:16]}"
+        run = os.path.join(state_root(spark), name)
+        sinks.run_to_end(start_order_tables(spark, base_dir, f"{run}/out", f"{run}/checkpoint", with_stores=False, with_windows=with_windows))
+        _current[state, with_windows] = OrderTables(spark, f"{run}/out")
+    return _current[state, with_windows]
 
 
 def _of_type(order_type: str) -> str:
@@ -46,7 +51,7 @@ def totals_of_type(tables: OrderTables, order_type: str) -> DataFrame:
 
 
 def counts_for_type(spark: SparkSession, base_dir: str, order_type: str = "general_orders") -> DataFrame:
-    return totals_of_type(tables_for(spark, base_dir), order_type).select("location_id", "order_count")
+    return totals_of_type(tables_for(spark, base_dir, with_windows=False), order_type).select("location_id", "order_count")
 
 
 def count_for_store(spark: SparkSession, base_dir: str, order_type: str = "general_orders",
@@ -55,11 +60,11 @@ def count_for_store(spark: SparkSession, base_dir: str, order_type: str = "gener
 
 
 def counts_all_types(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tables_for(spark, base_dir).totals.read().select("location_id", "order_count", "order_type")
+    return tables_for(spark, base_dir, with_windows=False).totals.read().select("location_id", "order_count", "order_type")
 
 
 def revenue_for_type(spark: SparkSession, base_dir: str, order_type: str = "restaurant_orders") -> DataFrame:
-    return totals_of_type(tables_for(spark, base_dir), order_type)
+    return totals_of_type(tables_for(spark, base_dir, with_windows=False), order_type)
 
 
 def revenue_for_store(spark: SparkSession, base_dir: str, order_type: str = "general_orders",

@@ -128,8 +128,9 @@ def _any_of(column: str, values: list) -> str:
 class _Batch:
     """What one micro-batch does to the tables."""
 
-    def __init__(self, tables: OrderTables, batch_id: int, with_stores: bool):
-        self.tables, self.spark, self.id, self.with_stores = tables, tables.spark, batch_id, with_stores
+    def __init__(self, tables: OrderTables, batch_id: int, with_stores: bool, with_windows: bool):
+        self.tables, self.spark, self.id = tables, tables.spark, batch_id
+        self.with_stores, self.with_windows = with_stores, with_windows
         self.kept: list[DataFrame] = []
 
     def keep(self, df: DataFrame) -> DataFrame:
@@ -161,8 +162,10 @@ class _Batch:
 
     def _orders(self, records: DataFrame) -> None:
         seen = self.state("seen", "log_partition int, first bigint, last bigint")
-        decoded = orders.classify_orders(records).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-        new = self.keep(unseen(decoded.withColumn("n_items", F.size("line_items")).drop("line_items").distinct(), seen, SCOPE))
+        decoded = orders.classify_orders(records, with_items=False).withColumn(
+            "payload", F.when(F.col("reason").isNotNull(), F.col("payload"))).distinct()
+        # Nothing was read before the first batch, which often holds a whole log.
+        new = self.keep(unseen(decoded, seen, SCOPE) if self.id else decoded)
         self.save(new.where("reason is not null").select("log_partition", "log_offset", "rec_key", "payload", "reason"), "order_rejects")
         valid = new.where("reason is null").select(*(c.split()[0] for c in ORDER_SCHEMA.split(", ")))
         valid.write.mode("overwrite").partitionBy("order_type").parquet(sinks.batch_folder(f"{self.tables.out}/orders", self.id))
@@ -172,7 +175,8 @@ class _Batch:
 
         totals = self.tables.totals
         totals.write(_added(totals.read(self.id - 1), orders.revenue_by_store(valid), TOTAL_KEYS), self.id)
-        self._windows(new, valid)
+        if self.with_windows:
+            self._windows(new, valid)
         self.save(merged(seen.unionByName(ranges_of(new, SCOPE)), SCOPE).coalesce(1), "seen")
 
     def _windows(self, new: DataFrame, valid: DataFrame) -> None:
@@ -227,15 +231,19 @@ class _Batch:
 
 
 def start_order_tables(spark: SparkSession, base_dir: str, out: str, checkpoint: str, max_files: int | None = None,
-                       available_now: bool = True, with_stores: bool = True) -> StreamingQuery:
-    """Keep the tables under ``out`` current with the logs in ``base_dir``."""
+                       available_now: bool = True, with_stores: bool = True, with_windows: bool = True) -> StreamingQuery:
+    """Keep the tables under ``out`` current with the logs in ``base_dir``.
+    Stores are attached to windows, so they need ``with_windows``. Both must
+    stay as they were when a job is started again."""
+    if with_stores and not with_windows:
+        raise ValueError("with_stores needs with_windows")
     logs = ["order_log", "store_log"] if with_stores else ["order_log"]
     arrived = reduce(DataFrame.unionByName, (read_log_stream(spark, base_dir, log, max_files_per_trigger=max_files)
                                              .withColumn("log", F.lit(log)) for log in logs))
     tables = OrderTables(spark, out)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        _Batch(tables, batch_id, with_stores).run(df)
+        _Batch(tables, batch_id, with_stores, with_windows).run(df)
 
     w = arrived.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
