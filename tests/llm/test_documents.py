@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -256,3 +257,13 @@ def test_word_order_counts(spark, odd_docs):
 def test_folds_follow_crc32(spark):
     row = spark.range(5).select("id", language.held_out(F.col("id")).alias("h")).collect()
     assert [r.h for r in row] == [zlib.crc32(str(r.id).encode()) % 3 == 1 for r in row]
+
+
+def test_common_passages_bring_no_unrelated_texts_together(spark):
+    # Every text is made of passages that other texts have too, but no two texts are alike.
+    passages = [invented(i, 30) for i in range(100)]
+    texts = [" ".join(random.Random(i).sample(passages, 8)) for i in range(200)]
+    signatures = [bytearray(neardup.signature(neardup.shingles(t.encode())).tobytes()) for t in texts]
+    sets = spark.createDataFrame(list(enumerate(signatures)), "rep long, signature binary")
+    assert neardup._posting_lists(sets, neardup.matches_needed(85)).count() < 200
+    assert [neardup.postings_shared(n) for n in (42, 37, 20)] == [(2, 10), (2, 5), (1, 20)]

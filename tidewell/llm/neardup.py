@@ -1,11 +1,13 @@
 """Near-duplicate documents by an inverted join of MinHash coordinates.
 
 Each distinct set of word shingles has a signature of ``COORDINATES`` minima.
-A set is posted under every coordinate-value pair it shares with another set.
-Sets as similar as asked agree in at least ``n`` coordinates, so a set may
-skip its ``n - 1`` most frequent postings: two such sets still meet in the
-rest, which leaves frequent passages out. Of postings that list the same sets
-one is looked at. Where sets meet, their colliding coordinates are counted,
+Sets as similar as asked agree in at least ``n`` coordinates. A set is posted
+under the values of neighbouring coordinates, two at a time if ``n`` is more
+than half of them all, since each coordinate that differs spoils one posting
+only. Values of two coordinates seldom agree by chance, however many sets there
+are. If sets must share ``m`` postings, each may skip its ``m - 1`` most
+frequent ones: two such sets still meet in the rest, which leaves frequent
+passages out. Of postings that list the same sets one is looked at. Where sets meet, their colliding coordinates are counted,
 and those with ``n`` or more form groups. A group's sets are then compared in
 full. A pair that is connected already is skipped in both steps, so no list's
 or group's pairs are ever written out. Large lists and groups are cut into
@@ -62,6 +64,13 @@ def matches_needed(similarity: int) -> int:
     return COORDINATES
 
 
+def postings_shared(matches: int) -> tuple[int, int]:
+    """How many coordinates make up a posting, and how many postings two sets
+    share at least if they agree in ``matches`` coordinates."""
+    width = 2 if 2 * matches > COORDINATES else 1
+    return width, COORDINATES // width - (COORDINATES - matches)
+
+
 def _mix(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return h ^ (h >> np.uint64(32))
@@ -106,13 +115,13 @@ def _set_rows(keep: tuple[str, ...]):
 def _posting_lists(sets: DataFrame, matches: int) -> DataFrame:
     """``posting, rep, size``: where sets meet that may agree in ``matches``
     coordinates. ``sets`` has one row (rep, signature) per distinct set."""
-    value = lambda k: F.conv(F.hex(F.substring("signature", 4 * k + 1, 4)), 16, 10).cast("long")
-    posted = sets.select("rep", F.posexplode(F.array(*[value(k) for k in range(COORDINATES)])))
-    posted = posted.select("rep", (F.col("pos") * (1 << 32) + F.col("col")).alias("posting"))
+    width, least = postings_shared(matches)
+    value = lambda k: F.xxhash64(F.substring("signature", 4 * width * k + 1, 4 * width), F.lit(k))
+    posted = sets.select("rep", F.explode(F.array(*[value(k) for k in range(COORDINATES // width)])).alias("posting"))
     shared = posted.groupBy("posting").agg(F.count("*").alias("n")).where("n > 1")
     ranked = F.sort_array(F.collect_list(F.struct("n", "posting")))
-    rare = (posted.join(shared, "posting").groupBy("rep").agg(ranked.alias("p")).where(F.size("p") >= matches)
-            .select("rep", F.explode(F.slice("p", 1, F.size("p") - (matches - 1))).alias("p"))
+    rare = (posted.join(shared, "posting").groupBy("rep").agg(ranked.alias("p")).where(F.size("p") >= least)
+            .select("rep", F.explode(F.slice("p", 1, F.size("p") - (least - 1))).alias("p"))
             .select("rep", F.col("p.posting").alias("posting")))
     rare = staged(rare, "postings")
     members = [F.bit_xor(F.xxhash64("rep", F.lit(k))).alias(f"members_{k}") for k in (0, 1)]
