@@ -267,3 +267,21 @@ def test_common_passages_bring_no_unrelated_texts_together(spark):
     sets = spark.createDataFrame(list(enumerate(signatures)), "rep long, signature binary")
     assert neardup._posting_lists(sets, neardup.matches_needed(85)).count() < 200
     assert [neardup.postings_shared(n) for n in (42, 37, 20)] == [(2, 10), (2, 5), (1, 20)]
+
+
+@needs_tokenizers
+def test_new_words_are_encoded_as_by_the_library(monkeypatch):
+    import tokenizers
+    path = tokenizer_file("word_bpe_49k.json")
+    library = tokenizers.Tokenizer.from_file(path)
+    monkeypatch.setattr(packing, "MEMO", 50)
+    with open(path, "rb") as f:
+        ids = packing.WordIds(f.read())
+    # Made-up words with odd characters, and some that come again after being forgotten.
+    odd = ["it's", "<|endoftext|>", "a<|endoftext|>b", "x" * 60, "Ñandú,", "漢字", "\x1c", "\x7f", "a b", "İx", "¡42!?", "'s's", "aaaaaaa", "½²"]
+    for i in range(12):
+        words = {w.encode() for w in [*odd[i % 2::2], *invented(i % 5, 40).split()]}
+        found = ids.of(words)
+        assert len(found) < 200
+        for w in words:
+            assert np.frombuffer(found[w], "<u4").tolist() == library.encode(w.decode(), add_special_tokens=False).ids, w

@@ -16,67 +16,110 @@ empty table gives no sequences; other columns are passed through by ``pack``.
 from __future__ import annotations
 
 import functools
-import gc
 import json
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
 from ..sources.staging import staged
-from .automaton import Memo, Transducer
+from .merges import Merges
 from .text import table, tokenizer_file
 
 SEQUENCE = 2048
 SALTS = 256
 LAST = "</w>"
+#: Words whose ids a task holds, and the longest that are merged together.
+MEMO = 300_000
+LONGEST = 48
+#: Bytes of text whose words are looked up at once.
+SLICE = 1 << 19
 
 
-@functools.lru_cache(maxsize=2)
-def _word_ids(model: bytes) -> Memo:
-    """Token ids of a word, as packed little-endian 32-bit numbers.
+class WordIds:
+    """Token ids of words, as packed little-endian 32-bit numbers.
 
-    Words of Latin letters go through the compiled transducer. The last symbol
-    of a piece has its own character, since the vocabulary marks word ends.
-    Other words, whose normal form needs more than lower-casing, and words that
-    hold a special token are left to the tokenizer itself.
+    The new words of many texts are encoded together. Short words of Latin
+    letters, whose normal form needs no more than lower-casing, are cut into
+    pieces and merged at once. Other words, and words that hold a special
+    token, are left to the tokenizer itself.
     """
-    import regex
-    import tokenizers
-    library = tokenizers.Tokenizer.from_str(model.decode())
-    spec = json.loads(model)
-    ended = lambda t: t[:-5] + chr(0x1000 + ord(t[-5])) if t.endswith(LAST) and len(t) > 4 else t
-    ids = {ended(t): i for t, i in spec["model"]["vocab"].items()}
-    pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
-    merges = {(ended(a), ended(b)): i for i, (a, b) in enumerate(pairs)}
-    machine = Transducer(ids, lambda a, b: merges.get((a, b)))
-    special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)").search
-    pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in printable]
-    symbol = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(hidden)}
-    latin = regex.compile(r"[\x00-\x7e¡-įĲ-ž]*").fullmatch
-
-    def piece_ids(piece: str) -> bytes:
-        text = piece if piece.isascii() and piece.isalnum() else piece.encode().decode("latin-1").translate(symbol)
-        return b"".join([packed[t] for t in machine.split(text[:-1] + chr(0x1000 + ord(text[-1])))])
-
-    packed = {t: i.to_bytes(4, "little") for t, i in ids.items()}
-    known = Memo(piece_ids, most=100_000).__getitem__
-
-    def encode(word: bytes) -> bytes:
-        word = word.decode()
-        if word.isascii() and word.isalpha():  # one piece, and no special token
-            return piece_ids(word.lower())
-        if special(word) or not (word.isascii() or latin(word)):
-            return np.array(library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(known, pieces(word.lower())))
-
-    return Memo(encode, most=500_000)
+
+    def __init__(self, model: bytes):
+        import regex
+        import tokenizers
+        self.ids, self.older = {}, {}
+        self.library = tokenizers.Tokenizer.from_str(model.decode())
+        spec = json.loads(model)
+        ids = spec["model"]["vocab"]
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
+        # Two borders, between pieces and between words, which hold neither character.
+        self.border = max(ids.values()) + 1
+        self.merges = Merges([(ids[a], ids[b], ids[a + b]) for a, b in pairs], self.border)
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in printable]
+        symbol = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+        self.symbols = np.array([[ids[symbol[b] + last] for b in range(256)] for last in ("", LAST)])
+        self.symbols[:, ord("\n")], self.symbols[:, ord(" ")] = self.border, self.border + 1
+        self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)").search
+        self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "| ").findall
+        self.latin = regex.compile(r"[\x00-\x7e¡-įĲ-ž]*").fullmatch
+
+    def of(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """The ids of these words, among others. When too many are held, words
+        that do not recur are forgotten."""
+        if len(self.ids) > MEMO:
+            self.ids, self.older = {}, self.ids
+        new = words.difference(self.ids)
+        again = self.older.keys() & new
+        self.ids.update(zip(again, map(self.older.__getitem__, again)))
+        new -= again
+        special = self.special if self.special(b" ".join(new).decode()) else lambda text: False
+        # Words of ASCII letters are one piece each, like other words of letters.
+        letters, others = [], []
+        if special is not self.special:
+            letters = [word for word in filter(bytes.isalpha, new) if len(word) <= LONGEST]
+            new.difference_update(letters)
+        for word in new:
+            text = word.decode()
+            if len(text) > LONGEST or not (text.isascii() or self.latin(text)) or special(text):
+                self.ids[word] = np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            else:
+                (letters if text.isalpha() else others).append(word)
+        text = lambda some: b" ".join(some).decode().lower()
+        if letters:
+            self.ids.update(zip(letters, self._encode(text(letters))))
+        if others:
+            self.ids.update(zip(others, self._encode("\n".join(self.pieces(text(others))))))
+        return self.ids
+
+    def _encode(self, text: str) -> list[bytes]:
+        """The ids of words with a blank between them, whose pieces are on lines of their own."""
+        data = np.frombuffer(f"\n{text}\n".encode(), np.uint8)
+        border = (data == ord("\n")) | (data == ord(" "))
+        last = np.append(border[1:], False).astype(np.int64)
+        found = self.merges.apply(self.symbols[last, data])
+        found = found[found != self.border]
+        blanks, packed = (4 * np.flatnonzero(found > self.border)).tolist(), found.astype("<u4").tobytes()
+        return [packed[a:b] for a, b in zip([0, *(x + 4 for x in blanks)], [*blanks, len(packed)])]
+
+
+@functools.lru_cache(maxsize=2)
+def _word_ids(model: bytes) -> WordIds:
+    return WordIds(model)
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows in runs of about ``SLICE`` bytes of text."""
+    ends = np.cumsum(pc.binary_length(batch.column("_text")).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = [0, *(np.flatnonzero(np.diff(ends // SLICE)) + 1).tolist(), batch.num_rows]
+    for lo, hi in zip(cuts, cuts[1:]):
+        yield batch.slice(lo, hi - lo)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",),
@@ -92,14 +135,14 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, text: str = "text", keep:
         schema = schema.add(name, kind)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_ids = _word_ids(model.value).__getitem__
-        gc.freeze()  # what is compiled by now stays, so it need not be searched for garbage
+        word_ids = _word_ids(model.value)
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for batch in _slices(whole):
                 rows, piece, start, length, ids = [], [], [], [], []
-                for row, t in enumerate(batch.column("_text")):
-                    all_ids = b"".join(map(word_ids, t.as_buffer().to_pybytes().split())) + b"\0\0\0\0"
+                texts = [t.as_buffer().to_pybytes().split() for t in batch.column("_text")]
+                ids_of = word_ids.of(set().union(*texts)).__getitem__
+                for row, words in enumerate(texts):
+                    all_ids = b"".join(map(ids_of, words)) + b"\0\0\0\0"
                     for k, lo in enumerate(range(0, len(all_ids), 4 * size)):
                         part = all_ids[lo:lo + 4 * size]
                         rows.append(row)
