@@ -8,11 +8,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from tidewell.llm import language, mixture, neardup, packing, quality, scoring, token_counts, toxicity
+from tidewell.llm.components import stars
 from tidewell.llm.text import tokenizer_file
 
 from .conftest import invented
@@ -285,3 +287,12 @@ def test_new_words_are_encoded_as_by_the_library(monkeypatch):
         assert len(found) < 200
         for w in words:
             assert np.frombuffer(found[w], "<u4").tolist() == library.encode(w.decode(), add_special_tokens=False).ids, w
+
+
+def test_lists_of_the_same_sets_give_each_link_once():
+    same = np.zeros(neardup.COORDINATES, np.uint32).tobytes()
+    rows = [(posting, 0, 0, rep, same) for posting in range(20) for rep in random.Random(posting).sample(range(10), 10)]
+    links = neardup._collisions(42)(pa.table(dict(zip(("posting", "lo", "hi", "rep", "signature"), map(list, zip(*rows))))))
+    assert links.to_pydict() == {"a": [0] * 9, "b": list(range(1, 10))}
+    a, b = stars(np.array([5, 9, 3, 7, 2]), np.array([9, 3, 4, 8, 2]))
+    assert sorted(zip(a.tolist(), b.tolist())) == [(3, 4), (3, 5), (3, 9), (7, 8)]

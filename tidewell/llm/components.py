@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.staging import staged
 
 
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the same nodes as those from ``a`` to ``b``: one from
+    the smallest node of each connected part to every other node of it."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    top, before = np.arange(len(nodes)), None
+    while not np.array_equal(top, before):
+        before, top = top, top.copy()
+        np.minimum.at(top, a, before[b])
+        np.minimum.at(top, b, before[a])
+        top = top[top]
+    others = top != np.arange(len(nodes))
+    return nodes[top[others]], nodes[others]
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links(a, b)``; the component is
     its smallest node.

@@ -36,7 +36,7 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 from xxhash import xxh3_64_intdigest
 
 from ..sources.staging import staged
-from .components import components
+from .components import components, stars
 from .text import table
 
 SHINGLE = 5
@@ -132,7 +132,8 @@ def _posting_lists(sets: DataFrame, matches: int) -> DataFrame:
 
 def _collisions(matches: int):
     """Links that connect the sets of each list that agree in ``matches``
-    coordinates, directly or by way of others in the list."""
+    coordinates, directly or by way of others in the list. Lists with the same
+    sets add no links of their own."""
     def links(table: pa.Table) -> pa.Table:
         parts = np.stack([table.column(c).to_numpy() for c in ("posting", "lo", "hi")])
         order = np.lexsort(parts)
@@ -153,7 +154,7 @@ def _collisions(matches: int):
                 b.append(reps[left[near]])
                 reached.extend(left[near])
                 left = left[~near]
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+        return pa.table(dict(zip("ab", stars(np.concatenate(a), np.concatenate(b)))))
     return links
 
 
@@ -208,8 +209,7 @@ def _tile_links(similarity: int):
                 if 100 * both >= similarity * (sizes[i] + sizes[j] - both):
                     out.append((reps[i], reps[j]))
                     top[top == top[j]] = top[i]
-        a, b = zip(*out) if out else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        return pa.table(dict(zip("ab", stars(*np.array(out, np.int64).reshape(-1, 2).T))))
     return links
 
 
@@ -225,9 +225,9 @@ def near_duplicates(docs: DataFrame, similarity: int = 80, text: str = "text", k
     near = _candidate_groups(sets, matches_needed(similarity))
     groups = staged(near.join(sets.select(F.col("rep").alias("node"), "set_key", "least"), "node"), "groups")
     tiles = groups.groupBy("component").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
-    members = groups.join(tiles, "component").select(
+    members = staged(groups.join(tiles, "component").select(
         F.col("least").alias(key), "set_key", F.col("node").alias("rep"), "component", "tiles",
-        F.pmod(F.xxhash64("node"), "tiles").alias("tile"))
+        F.pmod(F.xxhash64("node"), "tiles").alias("tile")), "members")
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,7 +239,9 @@ def near_duplicates(docs: DataFrame, similarity: int = 80, text: str = "text", k
                                                names=["rep", "component", "tiles", "tile", "found"])
             yield whole.filter(pa.array(same, pa.bool_()))
 
-    wanted = members.join(source.where("_text is not null"), key)
+    # Few texts are in groups. The others are left out by their keys alone, before texts are shuffled.
+    grouped = source.where("_text is not null").join(members.select(key), key, "left_semi")
+    wanted = members.join(grouped, key)
     full = wanted.mapInArrow(with_sets, "rep long, component long, tiles long, tile long, found binary").dropDuplicates(["rep"])
     # A row of tile t takes part in every pair of tiles that holds t.
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
