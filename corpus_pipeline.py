@@ -35,9 +35,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
     id. Rows count as documents of their own, whatever their ids."""
     rows = staged(docs.select(*COLUMNS).withColumn("_row", F.monotonically_increasing_id()), "numbered")
     found = neardup.near_duplicates(rows, similarity=80, key="_row").select("_row", "component_id")
+    found = staged(rows.select("_row", "doc_id").join(found, "_row"), "classes")
     smallest = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row"))
-    firsts = rows.select("_row", "doc_id").join(found, "_row").groupBy("component_id").agg(smallest.alias("first"))
-    return rows.join(firsts.select("first._row"), "_row", "left_semi").select(*COLUMNS)
+    firsts = found.groupBy("component_id").agg(smallest.alias("first"), F.count("*").alias("n")).where("n > 1")
+    firsts = staged(firsts.select("component_id", F.col("first._row").alias("first")), "firsts")
+    # There are fewer copies than documents to keep, so the texts need not be shuffled to find them.
+    copies = staged(found.join(firsts, "component_id").where("_row <> first").select("_row"), "copies")
+    return rows.join(copies, "_row", "left_anti").select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewell.llm import language, mixture, neardup, packing, quality, scoring, token_counts, toxicity
-from tidewell.llm.components import stars
+from tidewell.llm.components import components, stars
 from tidewell.llm.text import tokenizer_file
 
 from .conftest import invented
@@ -296,3 +296,22 @@ def test_lists_of_the_same_sets_give_each_link_once():
     assert links.to_pydict() == {"a": [0] * 9, "b": list(range(1, 10))}
     a, b = stars(np.array([5, 9, 3, 7, 2]), np.array([9, 3, 4, 8, 2]))
     assert sorted(zip(a.tolist(), b.tolist())) == [(3, 4), (3, 5), (3, 9), (7, 8)]
+
+
+def test_texts_are_not_shuffled_to_find_few_copies(spark, odd_docs, monkeypatch, capsys):
+    import corpus_pipeline
+    monkeypatch.setattr(neardup, "components", lambda links: (links.explain(), components(links))[1])
+    texts = [invented(i, 80) for i in range(100)]
+    rows = [(i, t + end, None, None, None, None) for i, t in enumerate(texts) for end in ("", " more")]
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "100k")
+    try:
+        kept = corpus_pipeline.drop_copies(spark, spark.createDataFrame(rows, odd_docs.schema), "")
+        kept.explain()
+        assert kept.count() == 100
+    finally:
+        spark.conf.set(threshold, before)
+    plans = capsys.readouterr().out.split("== Physical Plan ==")
+    assert "LeftSemi" in plans[-2] and "LeftAnti" in plans[-1]
+    assert "SortMergeJoin" not in plans[-2] + plans[-1]
